@@ -67,7 +67,8 @@ def application_reasons(apps: DataFrame, merchants: DataFrame, borrowers: DataFr
     ]
     reasons = reason_array(rules)
     rejected = F.arrays_overlap(reasons, F.array(*[F.lit(c) for c in APPLICATION_REJECTS]))
-    return df.drop("_m", "_m_ok", "_u", "_u_ok").withColumn("reasons", reasons).withColumn("rejected", rejected)
+    return (df.withColumn("reasons", reasons).withColumn("rejected", rejected)
+            .drop("_m", "_m_ok", "_u", "_u_ok"))
 
 
 def validate_applications(apps: DataFrame, merchants: DataFrame, borrowers: DataFrame) -> DataFrame:

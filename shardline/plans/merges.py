@@ -1,0 +1,63 @@
+"""Upserts of raw deliveries into versioned state tables.
+
+Each merge takes one delivery batch, drops rows whose key was already merged,
+folds the new rows per entity, combines them with the stored state of the
+affected entities, and commits the new state and the merged keys together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shardline.operators import ingest
+from shardline.sources.state_table import StateTable, replace_keys
+
+
+def _new_rows(batch: DataFrame, seen: DataFrame | None, key: list[str]) -> DataFrame:
+    new = batch.dropDuplicates(key)
+    return new if seen is None else new.join(seen, key, "left_anti")
+
+
+def merge_loan_events(spark: SparkSession, events: DataFrame, root: str, batch: int | None = None) -> StateTable:
+    """Fold a batch of loan events into the loan-state table at ``root``."""
+    table = StateTable(spark, root)
+    if batch is not None and batch <= table.applied_batch:
+        return table
+    seen = table.read("seen")
+    new = _new_rows(events, seen, ["event_id"]).cache()
+    partial = ingest.fold_loan_events(new)
+    cur = table.read("rows")
+    if cur is not None:
+        partial = ingest.combine_loan_state(cur.join(partial.select("application_id"), "application_id"), partial)
+    ids = new.select("event_id")
+    table.commit({"rows": replace_keys(cur, partial, ["application_id"]),
+                  "seen": ids if seen is None else seen.unionByName(ids)}, batch)
+    new.unpersist()
+    return table
+
+
+def loan_state(table: StateTable) -> DataFrame:
+    return ingest.loan_state_view(table.read("rows"))
+
+
+def merge_profiles(spark: SparkSession, versions: DataFrame, root: str, batch: int | None = None) -> StateTable:
+    """Merge borrower profile versions; the newest updated_at wins and repeats count once."""
+    table = StateTable(spark, root)
+    if batch is not None and batch <= table.applied_batch:
+        return table
+    seen = table.read("seen")
+    new = _new_rows(versions.select("user_id", *ingest.PROFILE_COLUMNS), seen, ["user_id", "updated_at"]).cache()
+    partial = ingest.fold_profiles(new)
+    cur = table.read("rows")
+    if cur is not None:
+        partial = ingest.combine_profiles(cur.join(partial.select("user_id"), "user_id"), partial)
+    keys = new.select("user_id", "updated_at")
+    table.commit({"rows": replace_keys(cur, partial, ["user_id"]),
+                  "seen": keys if seen is None else seen.unionByName(keys)}, batch)
+    new.unpersist()
+    return table
+
+
+def profiles(table: StateTable) -> DataFrame:
+    return ingest.profile_view(table.read("rows"))

@@ -1,0 +1,54 @@
+"""Keyed Parquet tables that are replaced version by version.
+
+Each commit writes a complete new version of every part (for example the
+state rows and the keys already merged) under ``<root>/v=<n>/<part>`` and then
+points ``<root>/_latest`` at it, so readers only ever see finished versions and
+a failed commit leaves the previous one in place. A commit may carry the id of
+the stream batch it applies; re-running that batch finds it already applied.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shardline.session import read_text, write_text
+
+
+class StateTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _pointer(self) -> dict | None:
+        raw = read_text(self.spark, f"{self.root}/_latest")
+        return json.loads(raw) if raw else None
+
+    @property
+    def version(self) -> int:
+        p = self._pointer()
+        return -1 if p is None else int(p["version"])
+
+    @property
+    def applied_batch(self) -> int:
+        p = self._pointer()
+        return -1 if p is None or p.get("batch") is None else int(p["batch"])
+
+    def read(self, part: str = "rows") -> DataFrame | None:
+        v = self.version
+        return None if v < 0 else self.spark.read.parquet(f"{self.root}/v={v}/{part}")
+
+    def commit(self, parts: dict[str, DataFrame], batch: int | None = None) -> int:
+        v = self.version + 1
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/v={v}/{name}")
+        write_text(self.spark, f"{self.root}/_latest", json.dumps({"version": v, "batch": batch}))
+        return v
+
+
+def replace_keys(current: DataFrame | None, changed: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``changed``, plus all of ``changed``."""
+    if current is None:
+        return changed
+    return current.join(changed.select(*key).distinct(), key, "left_anti").unionByName(changed)
