@@ -37,8 +37,8 @@ def split_applications(apps: DataFrame, merchants: DataFrame, borrowers: DataFra
 
 # ---- loan events ----------------------------------------------------------
 
-def event_type(c=F.col("event_type")):
-    return F.lower(text.trim_ws(c))
+def event_type(c=None):
+    return F.lower(text.trim_ws(F.col("event_type") if c is None else c))
 
 
 def fold_loan_events(events: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def ordinal_within(df: DataFrame, group: str, order: str, partitions: int | None
             .withColumn("ordinal", (F.col("_off") + F.col("_r")).cast("bigint")).drop("_pid", "_r", "_off"))
 
 
-def nll(label_logp: Column = F.col("label_logp")) -> Column:
-    return -label_logp
+def nll(label_logp: Column | None = None) -> Column:
+    return -(F.col("label_logp") if label_logp is None else label_logp)
 
 
 def split_metrics(scored: DataFrame, m: int, settings: Settings = DEFAULT_SETTINGS,

@@ -159,3 +159,44 @@ def score(df: DataFrame, net: Network, output: str = "scores", roles: Roles = DE
     args = (output, len(roles.categoricals), len(roles.item_sets), settings.set_length, len(roles.numerics),
             mode, mask_padding)
     return inp.mapInArrow(lambda it: score_batches(it, bc, *args), OUTPUTS[output])
+
+
+def _dense_vectors(batches, layers_bc, width: int, n_out: int):
+    layers = layers_bc.value
+    chunk = max(1, CHUNK_VALUES // max(width, n_out, max(w.shape[0] for w, _ in layers)))
+    for rb in batches:
+        for start in range(0, rb.num_rows, chunk):
+            b = rb.slice(start, chunk)
+            x = np.asarray(b.column(1).flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, width)
+            for i, (w, bias) in enumerate(layers):
+                x = x @ w.T + (0.0 if bias is None else bias)
+                if i < len(layers) - 1:
+                    x = np.maximum(x, 0.0)
+            logp = log_softmax(x)
+            label = _ids(b.column(2))
+            pred = np.argmax(x, axis=1)
+            ok = (label >= 0) & (label < n_out)
+            rows = np.arange(len(pred))
+            llp = np.where(ok, logp[rows, np.where(ok, label, 0)], np.nan)
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), pa.array(pred.astype(np.int32)), b.column(2), pa.array(llp, mask=~ok)],
+                ["id", "prediction", "label", "label_logp"])
+
+
+def score_vectors(df: DataFrame, id_col: str, vector_col: str, label_col: str,
+                  layers: list[tuple[np.ndarray, np.ndarray | None]]) -> DataFrame:
+    """Score fixed-width vectors with a dense ReLU network (layers of weight, bias; no bias if None).
+
+    Rows whose vector is null, of the wrong width or holding a null are skipped.
+    Emits id, prediction (first index of the largest logit), label and the
+    label's log-probability (null for labels outside the classes).
+    """
+    width = layers[0][0].shape[1]
+    n_out = layers[-1][0].shape[0]
+    v = F.col(vector_col)
+    ok = v.isNotNull() & (F.size(v) == width) & ~F.exists(v, lambda x: x.isNull())
+    inp = df.where(ok).select(F.col(id_col).cast("bigint"), v.cast("array<double>"), F.col(label_col).cast("int"))
+    bc = df.sparkSession.sparkContext.broadcast(layers)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("prediction", T.IntegerType()),
+                           T.StructField("label", T.IntegerType()), T.StructField("label_logp", T.DoubleType())])
+    return inp.mapInArrow(lambda it: _dense_vectors(it, bc, width, n_out), schema).withColumnRenamed("id", id_col)
