@@ -136,11 +136,13 @@ def score_batches(batches, net_bc, output: str, n_cats: int, n_sets: int, set_le
 
 def network_input(df: DataFrame, m: int, roles: Roles = DEFAULT_ROLES, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The columns the forward pass reads, in its order; padding runs in the JVM."""
+    num = (F.col("numeric_features").cast("array<double>") if "numeric_features" in df.columns
+           else F.array(*[F.col(c).cast("double") for c in roles.numerics]))
     return df.select(
         F.col(roles.index).cast("bigint"), F.col(roles.label).cast("bigint"),
         *[F.col(c).cast("bigint") for c in roles.categoricals],
         *[pad_item_set(F.col(s), m, settings.set_truncate, settings.set_length).alias(s) for s in roles.item_sets],
-        F.array(*[F.col(c).cast("double") for c in roles.numerics]).alias("numeric_features"))
+        num.alias("numeric_features"))
 
 
 def score(df: DataFrame, net: Network, output: str = "scores", roles: Roles = DEFAULT_ROLES,
