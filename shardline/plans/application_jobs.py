@@ -12,12 +12,24 @@ from shardline.session import work_folder
 from shardline.sources.tables import read_table
 
 
-def _apps(spark, folder) -> DataFrame:
-    return read_table(spark, folder, "applications").distinct()
+# Columns each kind of job reads from applications. Rows sharing an
+# application_id (or event_id) are copies, so de-duplicating only these columns
+# gives the same applications while wide text columns never enter the shuffle.
+TARGET_COLUMNS = ("application_id", "user_id", "merchant_id", "started_at")
+HISTORY_COLUMNS = TARGET_COLUMNS + ("amount_requested", "downpayment_amount", "loan_amount", "term_months",
+                                    "stated_annual_income", "fico_score")
+LAST_COLUMNS = TARGET_COLUMNS + ("product_type", "email", "billing_city", "billing_region")
+EVENT_COLUMNS = ("event_id", "application_id", "event_type")
 
 
-def _events(spark, folder) -> DataFrame:
-    return read_table(spark, folder, "loan_events").distinct()
+def _apps(spark, folder, columns: tuple[str, ...] | None = None) -> DataFrame:
+    df = read_table(spark, folder, "applications")
+    return (df if columns is None else df.select(*columns)).distinct()
+
+
+def _events(spark, folder, columns: tuple[str, ...] | None = EVENT_COLUMNS) -> DataFrame:
+    df = read_table(spark, folder, "loan_events")
+    return (df if columns is None else df.select(*columns)).distinct()
 
 
 def _t(spark, folder, name) -> DataFrame:
@@ -48,32 +60,35 @@ def ingest_applications(spark: SparkSession, folder: str, out: str | None = None
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_arrivals(_apps(spark, folder))
+    return quality.late_arrivals(_apps(spark, folder, ("application_id", "started_at", "ingested_at")))
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.orphan_references(_apps(spark, folder), _events(spark, folder),
+    return quality.orphan_references(_apps(spark, folder, ("application_id", "user_id", "merchant_id")),
+                                     _events(spark, folder, ("event_id", "application_id")),
                                      _t(spark, folder, "borrowers"), _t(spark, folder, "merchants"))
 
 
 def email_domain_parts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.email_domain_parts(_apps(spark, folder))
+    return quality.email_domain_parts(_apps(spark, folder, ("application_id", "email")))
 
 
 def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dictionary_coverage(_apps(spark, folder), _t(spark, folder, "merchant_index"))
+    return quality.dictionary_coverage(_apps(spark, folder, ("application_id", "merchant_id", "started_at")),
+                                       _t(spark, folder, "merchant_index"))
 
 
 def capture_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return features.capture_counts(_apps(spark, folder), _events(spark, folder))
+    return features.capture_counts(_apps(spark, folder, ("application_id", "user_id")), _events(spark, folder))
 
 
 def history_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.history_features(_apps(spark, folder), _events(spark, folder), _t(spark, folder, "borrowers"))
+    return features.history_features(_apps(spark, folder, HISTORY_COLUMNS), _events(spark, folder),
+                                     _t(spark, folder, "borrowers"))
 
 
 def last_values(spark: SparkSession, folder: str) -> DataFrame:
-    return features.last_values(_apps(spark, folder), _t(spark, folder, "merchants"))
+    return features.last_values(_apps(spark, folder, LAST_COLUMNS), _t(spark, folder, "merchants"))
 
 
 def index_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,15 +100,15 @@ def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_items(spark: SparkSession, folder: str) -> DataFrame:
-    return features.top_items(_apps(spark, folder), _t(spark, folder, "merchants"), 10000)
+    return features.top_items(_apps(spark, folder, ("application_id", "merchant_id")), _t(spark, folder, "merchants"), 10000)
 
 
 def item_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return features.item_sets(_apps(spark, folder), _t(spark, folder, "merchant_index"))
+    return features.item_sets(_apps(spark, folder, TARGET_COLUMNS), _t(spark, folder, "merchant_index"))
 
 
 def target_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return features.target_labels(_apps(spark, folder), _t(spark, folder, "merchant_index"), _m(spark, folder))
+    return features.target_labels(_apps(spark, folder, TARGET_COLUMNS), _t(spark, folder, "merchant_index"), _m(spark, folder))
 
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +118,7 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     are indexed by train frequency (unknown last); the set and label use the item
     dictionary; idx is the user id.
     """
-    apps = _apps(spark, folder)
+    apps = _apps(spark, folder, tuple(dict.fromkeys(HISTORY_COLUMNS + LAST_COLUMNS)))
     raw = features.history_features(apps, _events(spark, folder), _t(spark, folder, "borrowers"))
     scaled = (features.minmax_scale(raw).groupBy("user_id")
               .agg(*[F.max(F.when(F.col("feature") == f, F.col("scaled"))).alias(f + "_vector_minmax")

@@ -11,12 +11,12 @@ from shardline.schema import DEFAULT_SETTINGS as S
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
-    return batching.shuffle_shards(common.train(spark, folder).select("idx"), S)
+    return batching.shuffle_shards(common.train(spark, folder, columns=()).select("idx"), S)
 
 
 def shuffle_key(spark: SparkSession, folder: str) -> DataFrame:
     """epoch, idx, key for every train example and epoch."""
-    return batching.epoch_keys(common.train(spark, folder).select("idx"), S).select("epoch", "idx", "key")
+    return batching.epoch_keys(common.train(spark, folder, columns=()).select("idx"), S).select("epoch", "idx", "key")
 
 
 def shuffle_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,9 @@ def examples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "examples")
 
 
-def valid(spark: SparkSession, folder: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    return valid_examples(examples(spark, folder), roles)
+def valid(spark: SparkSession, folder: str, roles: Roles = DEFAULT_ROLES,
+          columns: tuple[str, ...] | None = None) -> DataFrame:
+    return valid_examples(examples(spark, folder), roles, columns)
 
 
 def quarantine(spark: SparkSession, folder: str, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -24,14 +25,14 @@ def quarantine(spark: SparkSession, folder: str, roles: Roles = DEFAULT_ROLES) -
 
 
 def valid_split(spark: SparkSession, folder: str, roles: Roles = DEFAULT_ROLES,
-                settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    return with_split(valid(spark, folder, roles), roles.index, settings)
+                settings: Settings = DEFAULT_SETTINGS, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return with_split(valid(spark, folder, roles, columns), roles.index, settings)
 
 
 def train(spark: SparkSession, folder: str, roles: Roles = DEFAULT_ROLES,
-          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+          settings: Settings = DEFAULT_SETTINGS, columns: tuple[str, ...] | None = None) -> DataFrame:
     from pyspark.sql import functions as F
-    return valid_split(spark, folder, roles, settings).where(F.col("split") == settings.split_names[0])
+    return valid_split(spark, folder, roles, settings, columns).where(F.col("split") == settings.split_names[0])
 
 
 def items(spark: SparkSession, folder: str) -> int:

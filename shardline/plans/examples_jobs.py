@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardline.functions import arrays as _arrays
 from shardline.operators import stats, validation
 from shardline.operators.splitting import split_examples as split_rows
 from shardline.plans import common
 from shardline.schema import DEFAULT_ROLES as R
+from shardline.schema import DEFAULT_SETTINGS as S
 from shardline.sources.examples import select_roles
 from shardline.sources.tables import read_table
 
@@ -25,13 +27,13 @@ def validate_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """idx and the 13 numerics as one array, for every valid example."""
-    v = common.valid(spark, folder)
+    v = common.valid(spark, folder, columns=())
     return v.select("idx", stats.assemble_numeric(v, R))
 
 
 def split_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable hash split of the valid examples."""
-    return split_rows(common.valid(spark, folder))
+    return split_rows(common.valid(spark, folder, columns=()))
 
 
 def prepared_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,12 +41,13 @@ def prepared_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def known_label(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.known_label(common.valid(spark, folder), common.items(spark, folder), R)
+    return stats.known_label(common.valid(spark, folder, columns=(R.label,)), common.items(spark, folder), R)
 
 
 def pad_item_set(spark: SparkSession, folder: str) -> DataFrame:
     m = common.items(spark, folder)
-    return stats.model_inputs(common.valid(spark, folder), m, R).select("idx", "item_set")
+    v = common.valid(spark, folder, columns=(R.item_set,))
+    return v.select("idx", _arrays.pad_item_set(F.col(R.item_set), m, S.set_truncate, S.set_length).alias("item_set"))
 
 
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,35 +59,36 @@ def item_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.split_sizes(common.valid_split(spark, folder), common.items(spark, folder), R)
+    return stats.split_sizes(common.valid_split(spark, folder, columns=(R.label,)), common.items(spark, folder), R)
 
 
 def example_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.example_stats(common.valid_split(spark, folder), common.items(spark, folder), R)
+    v = common.valid_split(spark, folder, columns=(R.label, R.item_set))
+    return stats.example_stats(v, common.items(spark, folder), R)
 
 
 def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.category_coverage(common.valid_split(spark, folder), R)
+    return stats.category_coverage(common.valid_split(spark, folder, columns=R.categoricals), R)
 
 
 def feature_spec(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.feature_spec(common.train(spark, folder), common.items(spark, folder), R)
+    return stats.feature_spec(common.train(spark, folder, columns=R.categoricals), common.items(spark, folder), R)
 
 
 def item_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.item_frequency(common.train(spark, folder), R)
+    return stats.item_frequency(common.train(spark, folder, columns=(R.item_set,)), R)
 
 
 def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.balanced_weights(stats.item_frequency(common.train(spark, folder), R))
+    return stats.balanced_weights(stats.item_frequency(common.train(spark, folder, columns=(R.item_set,)), R))
 
 
 def normalized_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.item_weights(common.train(spark, folder), R)
+    return stats.item_weights(common.train(spark, folder, columns=(R.item_set,)), R)
 
 
 def attach_weights(spark: SparkSession, folder: str) -> DataFrame:
     m = common.items(spark, folder)
-    v = common.valid_split(spark, folder)
+    v = common.valid_split(spark, folder, columns=(R.label, R.item_set))
     w = stats.item_weights(v.where(F.col("split") == "train"), R)
     return stats.attach_weights(v, w, m, R).select("idx", "label", "weight")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions.arrays import argmax, log_softmax as log_softmax_expr
 from shardline.operators import embedding, metrics, model, scoring, stats
+from shardline.operators.splitting import with_split
 from shardline.plans import common
 from shardline.schema import DEFAULT_ROLES as R
 from shardline.schema import DEFAULT_SETTINGS as S
@@ -28,12 +29,12 @@ def load_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embed_categoricals(spark: SparkSession, folder: str) -> DataFrame:
-    v = common.valid(spark, folder)
+    v = common.valid(spark, folder, columns=R.categoricals)
     return embedding.embed_categoricals(v, checkpoint(spark, folder), R).select("idx", "feature", "vector")
 
 
 def embed_item_set(spark: SparkSession, folder: str) -> DataFrame:
-    v = common.valid(spark, folder)
+    v = common.valid(spark, folder, columns=(R.item_set,))
     return embedding.embed_item_set(v, checkpoint(spark, folder), common.items(spark, folder), R, S)
 
 
@@ -60,13 +61,15 @@ def score_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_splits(spark: SparkSession, folder: str, weights: bool = False) -> DataFrame:
-    """Scores of every valid example with its split (and loss weight)."""
-    v = common.valid_split(spark, folder)
-    s = scoring.score(v, network(spark, folder), "scores", R, S)
-    s = s.join(v.select("idx", "split"), "idx")
+    """Scores of every valid example with its split (and loss weight).
+
+    The split is a function of idx, so it is recomputed on the scores instead
+    of joined back.
+    """
+    s = with_split(scoring.score(common.valid(spark, folder), network(spark, folder), "scores", R, S), "idx", S)
     if weights:
         m = common.items(spark, folder)
-        w = stats.item_weights(v.where(F.col("split") == "train"), R)
+        w = stats.item_weights(common.train(spark, folder, columns=(R.item_set,)), R)
         s = stats.attach_weights(s, w, m, R)
     return s
 

@@ -29,7 +29,7 @@ def approx_feature_spec(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_item_frequency(spark: SparkSession, folder: str, relative_error: float = 0.001) -> DataFrame:
     """Count-min estimates of each train item's occurrences, within relative_error of the total."""
-    elems = stats.set_elements(common.train(spark, folder), R)
+    elems = stats.set_elements(common.train(spark, folder, columns=(R.item_set,)), R)
     width = sketches.width_for(relative_error)
     sketch = sketches.count_min_sketch(elems, "item", 7, width)
     return sketches.count_min_estimate(elems.select("item").distinct(), sketch, "item", 7, width)
@@ -37,6 +37,6 @@ def approx_item_frequency(spark: SparkSession, folder: str, relative_error: floa
 
 def approx_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """Merchants with at least 1% of distinct applications, counted with Misra-Gries summaries."""
-    apps = read_table(spark, folder, "applications").distinct()
+    apps = read_table(spark, folder, "applications").select("application_id", "merchant_id").distinct()
     return sketches.heavy_hitters(apps.select("merchant_id"), "merchant_id", 0.01, 0.001).withColumnRenamed(
         "estimate", "applications_estimate")

@@ -62,9 +62,20 @@ def distinct_examples(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def valid_examples(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Distinct role rows whose numerics are all present: the rows that may enter training."""
-    return distinct_examples(select_roles(df, roles)).where(numerics_present(roles))
+def valid_examples(df: DataFrame, roles: Roles = DEFAULT_ROLES, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Distinct role rows whose numerics are all present: the rows that may enter training.
+
+    ``columns`` keeps only the index, the numerics and those role columns. Rows
+    sharing an index are copies of one another, so de-duplicating the narrower
+    rows gives the same examples while wide columns (long item sets) never
+    enter the shuffle.
+    """
+    rows = select_roles(df, roles)
+    if columns is not None:
+        keep = [roles.index, *roles.numerics, *[c for c in roles.columns if c in columns and c != roles.index
+                                                  and c not in roles.numerics]]
+        rows = rows.select(*keep)
+    return distinct_examples(rows.where(numerics_present(roles)))
 
 
 def quarantined_examples(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
