@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shardline.functions import text
 from shardline.functions.hashing import split_of, tagged_hash
 from shardline.functions.time import utc_date
+from shardline.operators.skew import salted_join
 from shardline.schema import DEFAULT_SETTINGS, Settings
 
 YEAR_MICROS = 365 * 86400 * 1000000
@@ -44,10 +45,14 @@ def targets(apps: DataFrame) -> DataFrame:
 
 
 def history(apps: DataFrame, tgt: DataFrame | None = None) -> DataFrame:
-    """Applications started strictly before their user's target, with target_id and target_at."""
+    """Applications started strictly before their user's target, with target_id and target_at.
+
+    The join to the targets is salted for borrowers holding a large share of
+    the applications, so no single task receives a hot borrower's history.
+    """
     tgt = tgt if tgt is not None else targets(apps)
     t = tgt.where("has_history").select("user_id", "target_id", "target_at")
-    return apps.join(t, "user_id").where(F.col("started_at") < F.col("target_at"))
+    return salted_join(apps, t, "user_id", "application_id").where(F.col("started_at") < F.col("target_at"))
 
 
 def target_labels(apps: DataFrame, dictionary: DataFrame, m: int) -> DataFrame:

@@ -7,20 +7,28 @@ from pyspark.sql import functions as F
 
 from shardline.functions import text
 from shardline.functions.time import utc_date, utc_month, whole_seconds_between
+from shardline.operators.skew import salted_join
 
 DAY_MICROS = 86400 * 1000000
 
 
-def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-    """reference, orphan_rows, orphan_keys: child rows whose key has no parent row."""
+def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str,
+            row_id: str | None = None) -> DataFrame:
+    """reference, orphan_rows, orphan_keys: child rows whose key has no parent row.
+
+    With ``row_id`` the anti-join is salted for keys holding a large share of the child rows.
+    """
     keys = parent.select(F.col(parent_key).alias(key)).distinct()
-    o = child.select(key).join(keys, key, "left_anti")
+    if row_id:
+        o = salted_join(child.select(key, row_id), keys, key, row_id, "left_anti").select(key)
+    else:
+        o = child.select(key).join(keys, key, "left_anti")
     return o.agg(F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(key).alias("orphan_keys")).select(
         F.lit(name).alias("reference"), "orphan_rows", "orphan_keys")
 
 
 def orphan_references(apps: DataFrame, events: DataFrame, borrowers: DataFrame, merchants: DataFrame) -> DataFrame:
-    return (orphans(apps, "user_id", borrowers, "user_id", "applications.user_id")
+    return (orphans(apps, "user_id", borrowers, "user_id", "applications.user_id", row_id="application_id")
             .unionByName(orphans(apps, "merchant_id", merchants, "merchant_id", "applications.merchant_id"))
             .unionByName(orphans(events, "application_id", apps, "application_id", "loan_events.application_id")))
 

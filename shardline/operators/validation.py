@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardline.operators.skew import salted_join
 from shardline.schema import DEFAULT_ROLES, Roles
 from shardline.sources.examples import distinct_examples, select_roles
 
@@ -48,14 +49,15 @@ APPLICATION_REJECTS = ("bad_amount", "unknown_merchant", "unknown_user")
 def application_reasons(apps: DataFrame, merchants: DataFrame, borrowers: DataFrame) -> DataFrame:
     """Applications with ``reasons`` (sorted codes) and ``rejected`` (a rejecting code holds).
 
-    Merchant and user existence are left-semi lookups against the distinct
-    parent keys; the keys are aggregated before the join so a hot merchant or
-    user never multiplies rows.
+    Merchant and user existence are left lookups against the distinct parent
+    keys. Merchant keys are bounded by the merchant table and broadcast once
+    measured; the user lookup is salted for borrowers with a large share of
+    the applications.
     """
     mkeys = merchants.select(F.col("merchant_id").alias("_m")).distinct().withColumn("_m_ok", F.lit(True))
     ukeys = borrowers.select(F.col("user_id").alias("_u")).distinct().withColumn("_u_ok", F.lit(True))
-    df = (apps.join(mkeys, apps["merchant_id"] == F.col("_m"), "left")
-          .join(ukeys, apps["user_id"] == F.col("_u"), "left"))
+    df = apps.join(mkeys, apps["merchant_id"] == F.col("_m"), "left")
+    df = salted_join(df, ukeys.withColumnRenamed("_u", "user_id"), "user_id", "application_id", "left")
     amount = F.col("amount_requested")
     fico = F.col("fico_score")
     rules = [
@@ -68,7 +70,7 @@ def application_reasons(apps: DataFrame, merchants: DataFrame, borrowers: DataFr
     reasons = reason_array(rules)
     rejected = F.arrays_overlap(reasons, F.array(*[F.lit(c) for c in APPLICATION_REJECTS]))
     return (df.withColumn("reasons", reasons).withColumn("rejected", rejected)
-            .drop("_m", "_m_ok", "_u", "_u_ok"))
+            .drop("_m", "_m_ok", "_u_ok"))
 
 
 def validate_applications(apps: DataFrame, merchants: DataFrame, borrowers: DataFrame) -> DataFrame:

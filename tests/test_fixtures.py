@@ -147,3 +147,13 @@ def test_best_epoch_later_wins_tie(spark):
                                "run_id string, epoch int, accuracy double, loss double")
     r = metrics.best_epoch(ep).first()
     assert (r["best_epoch"], r["last_epoch"], r["epochs"]) == (2, 3, 4)
+
+
+def test_salted_join_keeps_join_meaning(spark):
+    from shardline.operators.skew import salted_join
+    big = spark.createDataFrame([(i, 0 if i % 3 else i % 7, ) for i in range(600)], "rid bigint, k bigint")
+    small = spark.createDataFrame([(0, "zero"), (3, "three"), (99, "none")], "k bigint, v string")
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        want = sorted(tuple(r) for r in big.join(small, "k", how).collect())
+        got = sorted(tuple(r) for r in salted_join(big, small, "k", "rid", how, salts=8).select(*big.join(small, "k", how).columns).collect())
+        assert got == want, how
