@@ -53,3 +53,21 @@ def email_domain_parts(apps: DataFrame) -> DataFrame:
     dom = text.email_domain(F.col("email"))
     return apps.select("application_id", dom.alias("email_domain"),
                        text.domain_suffix(dom).alias("email_domain_suffix"))
+
+
+def merchant_funnel(apps: DataFrame, events: DataFrame) -> DataFrame:
+    """Per merchant: applications, approved ones, and those captured and refunded at least once.
+
+    Event flags are folded to one row per application first, so the join is
+    one-to-one and a hot merchant only affects the partially aggregated count.
+    """
+    t = F.lower(text.trim_ws(F.col("event_type")))
+    flags = events.groupBy("application_id").agg(
+        F.max(F.when(t == "captured", 1).otherwise(0)).alias("_cap"),
+        F.max(F.when(t == "refunded", 1).otherwise(0)).alias("_ref"))
+    approved = F.lower(text.trim_ws(F.col("status"))) == "approved"
+    return (apps.join(flags, "application_id", "left").groupBy("merchant_id")
+            .agg(F.count(F.lit(1)).alias("applications"), F.count_if(approved).cast("bigint").alias("approved"),
+                 F.count_if(F.col("_cap") == 1).cast("bigint").alias("captured"),
+                 F.count_if(F.col("_ref") == 1).cast("bigint").alias("refunded"))
+            .withColumn("capture_rate", F.try_divide(F.col("captured").cast("double"), F.col("approved"))))

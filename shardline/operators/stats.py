@@ -193,3 +193,11 @@ def model_inputs(valid: DataFrame, m: int, roles: Roles = DEFAULT_ROLES,
         pad_item_set(F.col(roles.item_set), m, settings.set_truncate, settings.set_length).alias("item_set"),
         F.array(*[F.col(c).cast("float") for c in roles.numerics]).alias("numeric"),
         F.coalesce(F.col(roles.label).cast("bigint"), F.lit(m).cast("bigint")).alias(roles.label))
+
+
+def label_share(split: DataFrame, m: int, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """split, label, rows, share: the label distribution of each split (null and unknown labels as M)."""
+    lab = F.when(known(F.col(roles.label), m), F.col(roles.label)).otherwise(F.lit(m)).cast("bigint")
+    per = split.groupBy("split", lab.alias("label")).agg(F.count(F.lit(1)).alias("rows"))
+    tot = split.groupBy("split").agg(F.count(F.lit(1)).alias("_n"))
+    return per.join(F.broadcast(tot), "split").select("split", "label", "rows", (F.col("rows") / F.col("_n")).alias("share"))

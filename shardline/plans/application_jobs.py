@@ -78,6 +78,12 @@ def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
                                        _t(spark, folder, "merchant_index"))
 
 
+def merchant_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications, approvals, captures and refunds per merchant, with the capture rate of approvals."""
+    return quality.merchant_funnel(_apps(spark, folder, ("application_id", "merchant_id", "status")),
+                                   _events(spark, folder))
+
+
 def capture_counts(spark: SparkSession, folder: str) -> DataFrame:
     return features.capture_counts(_apps(spark, folder, ("application_id", "user_id")), _events(spark, folder))
 

@@ -92,3 +92,8 @@ def attach_weights(spark: SparkSession, folder: str) -> DataFrame:
     v = common.valid_split(spark, folder, columns=(R.label, R.item_set))
     w = stats.item_weights(v.where(F.col("split") == "train"), R)
     return stats.attach_weights(v, w, m, R).select("idx", "label", "weight")
+
+
+def label_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Label distribution per split, to compare splits and spot label drift."""
+    return stats.label_share(common.valid_split(spark, folder, columns=(R.label,)), common.items(spark, folder), R)

@@ -138,8 +138,11 @@ def export_predictions(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(target).select("idx", "split", "prediction", "prediction_logp", "label", "label_logp")
 
 
-def staged_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores computed from join-based features, for models too large to broadcast whole."""
+def score_examples_by_joins(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores computed with embedding lookups as joins, for models too large to broadcast whole.
+
+    Only the dense layers are broadcast; the embedding tables stay tables.
+    """
     m = common.items(spark, folder)
     v = common.valid(spark, folder)
     feats = embedding.concat_features(v, checkpoint(spark, folder), m, R, S)
