@@ -141,25 +141,44 @@ def export_predictions(spark: SparkSession, folder: str, out: str | None = None)
 def score_examples_by_joins(spark: SparkSession, folder: str) -> DataFrame:
     """Scores computed with embedding lookups as joins, for models too large to broadcast whole.
 
-    Only the dense layers are broadcast; the embedding tables stay tables.
+    Each example's 6 categorical rows and 10 padded set rows are looked up by
+    joins against the parameter table (16 rows per example, folded into one
+    list); only the dense layers are broadcast to the map stage that pools the
+    set rows and runs the network.
     """
     m = common.items(spark, folder)
     v = common.valid(spark, folder)
-    feats = embedding.concat_features(v, checkpoint(spark, folder), m, R, S)
+    ck = checkpoint(spark, folder)
+    rows = embedding.lookup_rows(v, ck, m, R, S)
+    feats = (rows.groupBy("idx").agg(F.sort_array(F.collect_list(F.struct("slot", "vector"))).alias("_v"))
+             .join(v.select("idx", "label", F.array(*[F.col(c).cast("double") for c in R.numerics]).alias("num")), "idx")
+             .select("idx", "label", F.flatten(F.transform("_v", lambda x: x["vector"])).cast("array<double>").alias("looked_up"),
+                     "num"))
     net = network(spark, folder)
-    bc = spark.sparkContext.broadcast((net.w0, net.b0, net.w1, net.b1))
+    dense_bc = spark.sparkContext.broadcast((net.w0, net.b0, net.w1, net.b1))
+    widths = list(R.categorical_widths)
+    set_w, set_n = R.item_set_widths[0], S.set_length
 
     def run(it):
         import numpy as np
         import pyarrow as pa
-        w0, b0, w1, b1 = bc.value
+        w0, b0, w1, b1 = dense_bc.value
+        cat_w = sum(widths)
         for rb in it:
-            x = np.asarray(rb.column(1).flatten().to_numpy(zero_copy_only=False)).reshape(rb.num_rows, -1)
+            n = rb.num_rows
+            if n == 0:
+                continue
+            vals = np.asarray(rb.column(2).flatten().to_numpy(zero_copy_only=False)).reshape(n, cat_w + set_w * set_n)
+            num = np.asarray(rb.column(3).flatten().to_numpy(zero_copy_only=False)).reshape(n, -1)
+            x = np.hstack([vals[:, :cat_w], vals[:, cat_w:].reshape(n, set_n, set_w).sum(axis=1), num])
             z = np.maximum(x @ w0.T + b0, 0.0) @ w1.T + b1
-            yield pa.RecordBatch.from_arrays([rb.column(0), scoring._list_array(z)], ["idx", "logits"])
-
-    logits = feats.mapInArrow(run, scoring.OUTPUTS["logits"])
-    lp = logits.select("idx", log_softmax_expr(F.col("logits")).alias("logp"))
-    return lp.join(v.select("idx", "label"), "idx").select(
-        "idx", "label", argmax(F.col("logp")).alias("prediction"),
-        F.when(stats.known(F.col("label"), m), F.get(F.col("logp"), F.col("label").cast("int"))).alias("label_logp"))
+            lp = scoring.log_softmax(z)
+            label = np.asarray(rb.column(1).fill_null(-1).to_numpy(zero_copy_only=False), dtype=np.int64)
+            ok = (label >= 0) & (label < z.shape[1])
+            pred = np.argmax(z, axis=1)
+            llp = np.where(ok, lp[np.arange(n), np.where(ok, label, 0)], np.nan)
+            yield pa.RecordBatch.from_arrays([rb.column(0), rb.column(1), pa.array(pred.astype(np.int64)),
+                                              pa.array(llp, mask=~ok)], ["idx", "label", "prediction", "label_logp"])
+
+    schema = "idx bigint, label bigint, prediction bigint, label_logp double"
+    return feats.mapInArrow(run, schema)
