@@ -25,12 +25,17 @@ SAMPLE = 20_000
 """Labelled texts used for training at most; those with the smallest hash of their id."""
 
 CONTRAST = 6.0
-"""Standard errors between the shares of toxic and ordinary texts with a word, to set it apart."""
+"""Standard errors between the shares of toxic and ordinary texts with a word, to set it apart.
+
+It must also reach a quarter of the strongest contrast: weaker ones come from a few texts only."""
+
+STEM = 5
+"""Words count by their first letters too, since inflected forms are rare one by one."""
 
 OWN, COMMON = 2_000, 1_500
 """Most words of one kind, and most common words, in a dictionary."""
 
-SAVINGS = range(2, 9)
+SAVINGS = range(1, 8)
 """Saved bytes tried as the threshold of a hit."""
 
 MOST_HITS = 4
@@ -38,9 +43,13 @@ MOST_HITS = 4
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that finds every match of at least STEM bytes in the dictionary."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=STEM, window_log=15, hash_log=14, chain_log=14, search_log=5,
+        write_content_size=False, write_dict_id=False)
     trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    trained.precompute_compress(level=3)
-    return zstandard.ZstdCompressor(dict_data=trained, write_content_size=False, write_dict_id=False)
+    trained.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=trained, compression_params=settings)
 
 
 def saved_bytes(batches: Iterator[pa.RecordBatch], toxic: bytes, ordinary: bytes) -> Iterator[pa.RecordBatch]:
@@ -50,7 +59,8 @@ def saved_bytes(batches: Iterator[pa.RecordBatch], toxic: bytes, ordinary: bytes
         texts = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
         cut = pc.split_pattern_regex(texts, SPACE)
         coded = pc.list_flatten(cut).dictionary_encode()
-        windows = [b" %s " % w.encode() for w in coded.dictionary.to_pylist()]  # each different word is compressed once
+        # each different word is compressed once, and tripled: a lone word is too short to save bytes
+        windows = [b" %s %s %s " % ((w.encode(),) * 3) for w in coded.dictionary.to_pylist()]
         saved = np.array([len(by_ordinary.compress(w)) - len(by_toxic.compress(w)) for w in windows], np.int64)
         of_word = saved[coded.indices.to_numpy()] if len(windows) else saved
         ends = np.cumsum(pc.list_value_length(cut).to_numpy(zero_copy_only=False)).astype(np.int64)
@@ -72,7 +82,9 @@ def train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
     t, o = max(totals.t, 1), max(totals.o, 1)
     share = (F.col("t") + F.col("o") + 1) / (t + o + 2)
     contrast = (F.col("t") / t - F.col("o") / o) / F.sqrt(share * (1 - share) * (1 / t + 1 / o))
-    seen = staged(labelled.select("toxic", F.explode(F.array_distinct(words(F.lower("text")))).alias("word"))
+    found = words(F.lower("text"))
+    stems = F.transform(found, lambda w: F.substring(w, 1, STEM))
+    seen = staged(labelled.select("toxic", F.explode(F.array_distinct(F.concat(found, stems))).alias("word"))
                   .where(F.length("word") < 40).groupBy("word")
                   .agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o"))
                   .where("t + o >= 5").withColumn("contrast", contrast), "toxicity-words")
@@ -80,9 +92,10 @@ def train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
     def best(chosen: DataFrame, by, most: int) -> list[str]:
         return [r.word for r in chosen.orderBy(by.desc(), "word").limit(most).collect()][::-1]  # the best last: nearest matches cost least
 
+    strongest = seen.agg(F.max("contrast").alias("t"), F.max(-F.col("contrast")).alias("o")).first()
     common = best(seen.where(F.abs("contrast") < CONTRAST), F.col("t") + F.col("o"), COMMON)
-    toxic = best(seen.where(F.col("contrast") >= CONTRAST), F.col("contrast"), OWN)
-    ordinary = best(seen.where(F.col("contrast") <= -CONTRAST), -F.col("contrast"), OWN)
+    toxic = best(seen.where(F.col("contrast") >= max(CONTRAST, (strongest.t or 0) / 4)), F.col("contrast"), OWN)
+    ordinary = best(seen.where(-F.col("contrast") >= max(CONTRAST, (strongest.o or 0) / 4)), -F.col("contrast"), OWN)
     return tuple(f" {' '.join(common + own)} {' ' * 8}".encode() for own in (toxic, ordinary))
 
 
@@ -106,14 +119,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """``docs`` with ``toxicity``, the probability (0 to 1) that a text would be labelled toxic.
 
     ``labels`` has (doc_id, toxic 0/1) and may cover some documents only; null labels are
-    ignored and repeated texts train once. Training looks at ``sample`` labelled texts at
+    ignored and copies of a text train once. Training looks at ``sample`` labelled texts at
     most; scoring at every whole text. A null or empty text has no hits. Without labels,
     every text gets the same low score. An input column ``toxicity`` is replaced.
     """
     chosen = staged(labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "toxicity-sample")
-    labelled = staged(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").groupBy("text")
-                      .agg(F.max("toxic").alias("toxic")), "toxicity-texts")
+    longest = F.array_max(F.transform(words("text"), lambda w: F.struct(F.length(w), w)))  # near copies share it
+    labelled = staged(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").groupBy(longest.alias("longest"))
+                      .agg(F.min(F.struct("text", "toxic")).alias("first")).select("first.*"), "toxicity-texts")
     dictionaries = train_dictionaries(labelled)
     at, rates = calibrate(with_hits(labelled, dictionaries))
     rows = with_hits(docs.select(F.struct(*[c for c in docs.columns if c != "toxicity"]).alias("doc"), "text"), dictionaries)
