@@ -27,6 +27,7 @@ BLOCK_ROWS = 4000
 """Documents in a block at most; it bounds the memory of a task."""
 
 REQUESTS = "kind int, range int, block string, keys binary, values binary"
+ASKED = pa.schema([("kind", pa.int32()), ("range", pa.int32()), ("block", pa.string()), ("keys", pa.binary()), ("values", pa.binary())])
 ANSWERS = "kind int, range int, block string, answer binary, n_keys bigint, total bigint"
 STEP = np.uint64(0x9E3779B97F4A7C15)
 """An odd multiplier (the golden ratio's bits) that spreads keys over 64 bits."""
@@ -45,9 +46,9 @@ class Words(NamedTuple):
 
 
 def stage_blocks(docs: DataFrame, name: str) -> DataFrame:
-    """Write (doc_id, text) as block files and return their paths, one row each, in ``block``."""
+    """Write doc_id, text and the whole rest of each row (``doc``) as block files; return their paths in ``block``."""
     spark, path = docs.sparkSession, work_folder(docs.sparkSession, name)
-    (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
      .write.option("maxRecordsPerFile", BLOCK_ROWS).option("compression", "zstd").parquet(path))
     files = spark.read.schema("doc_id bigint, text string").parquet(path).select(F.col("_metadata.file_path").alias("block")).distinct()
     return files.repartition("block")
@@ -68,7 +69,7 @@ def hash_texts(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
 
 def read_block(path: str, lower: bool = False) -> Words:
     files, name = pyarrow.fs.FileSystem.from_uri(path)
-    docs = pq.read_table(name, filesystem=files)
+    docs = pq.read_table(name, filesystem=files, columns=["doc_id", "text"])
     hashes, counts = [], []
     for batch in docs.select(["text"]).to_batches(max_chunksize=256):
         h, n = hash_texts(batch.column(0), lower)
@@ -85,7 +86,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A key for every n consecutive words, by doubling; the last n - 1 places wrap and are not used."""
-    out, have, power, part, size = np.zeros_like(hashes), 0, STEP, hashes, 1
+    out, have, power, part, size = np.zeros_like(hashes), 0, np.array([STEP]), hashes, 1
     while n:
         if n & 1:
             out = out * power + np.roll(part, -have)
@@ -97,25 +98,25 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 def requests(block: str, kind: int, ranges: int, keys: np.ndarray, values: np.ndarray) -> list[dict]:
     """Rows asking about sorted different keys; ``values`` go along. Every range gets a row, so every block gets answers."""
-    bounds = np.searchsorted(keys, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges))
+    bounds = np.searchsorted(keys, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // max(ranges, 2)))
     return [{"kind": kind, "range": r, "block": block, "keys": k.tobytes(), "values": v.tobytes()}
             for r, (k, v) in enumerate(zip(np.split(keys, bounds), np.split(values, bounds)))]
 
 
-def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray, int], np.ndarray], dtype: str) -> DataFrame:
+def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndarray], dtype: str) -> DataFrame:
     """Answer requests range by range.
 
-    ``combine(key_number, values, n_keys)`` gets the values of one range from all blocks, numbered
-    by key, and returns one result per key; each block gets those of its keys.
+    ``combine(key, value)`` gets the requests of one range from all blocks, with keys numbered
+    from 0, and returns one answer per request. ``n_keys`` and ``total`` count the keys with a
+    positive value and sum all values, over the range.
     """
     def one_range(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
         values = np.concatenate([np.frombuffer(v, dtype) for v in rows["values"].to_pylist()])
-        different, number = np.unique(np.concatenate(keys), return_inverse=True)
-        result = combine(number, values, len(different))
-        parts = np.split(result[number], np.cumsum([len(k) for k in keys])[:-1])
+        number = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        parts = np.split(combine(number, values), np.cumsum([len(k) for k in keys])[:-1])
         stats = np.zeros((2, len(keys)), np.int64)
-        stats[:, 0] = np.count_nonzero(result), result.sum() if result.dtype != bool else 0
+        stats[:, 0] = len(np.unique(number[values > 0])), values.sum()
         return pa.table([rows["kind"], rows["range"], rows["block"], pa.array([p.tobytes() for p in parts], pa.binary()),
                          pa.array(stats[0]), pa.array(stats[1])], names=["kind", "range", "block", "answer", "n_keys", "total"])
     return asked.groupBy("kind", "range").applyInArrow(one_range, ANSWERS)
@@ -130,10 +131,9 @@ def answers_of(rows: pa.Table, kind: int, dtype: str) -> np.ndarray:
 def ask(blocks: DataFrame, make: Callable[[str], list[dict]]) -> DataFrame:
     """Requests of every block, made by ``make(path)``."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("kind", pa.int32()), ("range", pa.int32()), ("block", pa.string()), ("keys", pa.binary()), ("values", pa.binary())])
         for batch in batches:
             for path in batch.column("block").to_pylist():
-                yield from pa.Table.from_pylist(make(path), schema).to_batches()
+                yield from pa.Table.from_pylist(make(path), ASKED).to_batches()
     return blocks.mapInArrow(each, REQUESTS)
 
 
