@@ -20,7 +20,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardline.llm.text import SPACE
+from shardline.llm.text import staged
 from shardline.session import work_folder
 
 BLOCK_ROWS = 4000
@@ -51,13 +51,13 @@ def stage_blocks(docs: DataFrame, name: str) -> DataFrame:
     (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
      .write.option("maxRecordsPerFile", BLOCK_ROWS).option("compression", "zstd").parquet(path))
     files = spark.read.schema("doc_id bigint, text string").parquet(path).select(F.col("_metadata.file_path").alias("block")).distinct()
-    return files.repartition("block")
+    return staged(files, f"{name}-files").repartition(max(files.count(), 1))  # by number: each block is a task's work
 
 
 def hash_texts(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, and the number of words of each text."""
     texts = pc.fill_null(texts, "")
-    cut = pc.split_pattern_regex(pc.ascii_lower(texts) if lower else texts, SPACE)
+    cut = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = pc.list_flatten(cut).dictionary_encode()
     words = np.array(coded.dictionary.to_pylist() or [""], dtype=object)
     codes = coded.indices.to_numpy()
@@ -71,7 +71,7 @@ def read_block(path: str, lower: bool = False) -> Words:
     files, name = pyarrow.fs.FileSystem.from_uri(path)
     docs = pq.read_table(name, filesystem=files, columns=["doc_id", "text"])
     hashes, counts = [], []
-    for batch in docs.select(["text"]).to_batches(max_chunksize=256):
+    for batch in docs.select(["text"]).to_batches(max_chunksize=1000):
         h, n = hash_texts(batch.column(0), lower)
         hashes.append(h)
         counts.append(n)
@@ -79,6 +79,12 @@ def read_block(path: str, lower: bool = False) -> Words:
     return Words(docs, joined(hashes, np.uint64), np.concatenate([[0], np.cumsum(joined(counts, np.int64))]).astype(np.int64))
 
 
+def different(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * STEP
     return x ^ (x >> np.uint64(29))
@@ -116,7 +122,7 @@ def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndar
         number = np.unique(np.concatenate(keys), return_inverse=True)[1]
         parts = np.split(combine(number, values), np.cumsum([len(k) for k in keys])[:-1])
         stats = np.zeros((2, len(keys)), np.int64)
-        stats[:, 0] = len(np.unique(number[values > 0])), values.sum()
+        stats[:, 0] = np.count_nonzero(np.bincount(number, values > 0)), values.sum()
         return pa.table([rows["kind"], rows["range"], rows["block"], pa.array([p.tobytes() for p in parts], pa.binary()),
                          pa.array(stats[0]), pa.array(stats[1])], names=["kind", "range", "block", "answer", "n_keys", "total"])
     return asked.groupBy("kind", "range").applyInArrow(one_range, ANSWERS)
@@ -137,6 +143,11 @@ def ask(blocks: DataFrame, make: Callable[[str], list[dict]]) -> DataFrame:
     return blocks.mapInArrow(each, REQUESTS)
 
 
+def by_block(answers: DataFrame, tasks: int):
+    """Answers grouped by block, in as many tasks as named: they are small, but reading a block is not."""
+    return answers.repartition(tasks, "block").groupBy("block")
+
+
 def range_count(blocks: DataFrame) -> int:
     """Key ranges: as many as shuffle partitions, and at least one per block, so that a range stays as small as a block."""
     return max(int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks.count())

@@ -151,10 +151,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                                    lambda key, value: np.bincount(key, value).astype(np.int64)[key], "int32"), "model-counts")
     size = counted.where(F.col("kind") == WORDS).agg(F.sum("n_keys").alias("known"), F.sum("total").alias("total")).first()
     known, total = size.known or 0, size.total or 0
-    cells = (counted.groupBy("block").applyInArrow(lambda rows: tuning_cells(rows, total), "level bigint, pair bigint, word bigint, n bigint")
+    cells = (blocks.by_block(counted, ranges).applyInArrow(lambda rows: tuning_cells(rows, total), "level bigint, pair bigint, word bigint, n bigint")
              .groupBy("level", "pair", "word").agg(F.sum("n").alias("n")))
     weights = fit_mixture(pd.DataFrame(cells.collect(), columns=cells.columns), 1 / (known + 1))  # bounded: classes x rounded estimates
-    return counted.groupBy("block").applyInArrow(lambda rows: score_block(rows, total, known, weights), SCORES)
+    return blocks.by_block(counted, ranges).applyInArrow(lambda rows: score_block(rows, total, known, weights), SCORES)
 
 
 def score_report(spark, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shardline.llm import blocks
 from shardline.llm.blocks import STEP, Words, mixed, window_hashes
-from shardline.llm.text import SPACE, staged
+from shardline.llm.text import staged
 from shardline.sources.tables import read_table
 
 LENGTH = 20
@@ -98,7 +98,7 @@ def candidates(text: Words, rows: pa.Table, n: int) -> tuple[np.ndarray, ...]:
     at = full_windows(text, n)
     borders = window_borders(text, n)[at]
     shared = blocks.answers_of(rows, BORDERS, "bool")
-    asked = shared[np.searchsorted(np.unique(borders), borders)] if len(at) else np.zeros(0, bool)
+    asked = shared[np.searchsorted(blocks.different(borders), borders)] if len(at) else np.zeros(0, bool)
     keys, number = np.unique(window_hashes(text.hashes, n)[at][asked], return_inverse=True)
     first = np.full(len(keys), np.iinfo(np.int64).max)
     np.minimum.at(first, number, doc_ids(text)[text.doc_of[at][asked]])
@@ -133,7 +133,7 @@ def kept_texts(path: str, text: Words, removed: np.ndarray) -> pa.Table:
     done, docs = 0, pq.read_table(name, filesystem=files, columns=["doc", "text"])
     kept = []
     for batch in docs.select(["text"]).to_batches(max_chunksize=256):
-        flat = pc.list_flatten(pc.split_pattern_regex(pc.fill_null(batch.column(0), ""), SPACE))
+        flat = pc.list_flatten(pc.ascii_split_whitespace(pc.fill_null(batch.column(0), "")))
         flat = flat.filter(pc.not_equal(flat, ""))
         bounds = text.starts[done:done + len(batch) + 1]
         stay = ~removed[bounds[0]:bounds[-1]]
@@ -160,7 +160,7 @@ def remove_repeats(docs: DataFrame, n: int = LENGTH) -> DataFrame:
 
     def ask_borders(path: str) -> list[dict]:
         text = blocks.read_block(path)
-        keys = np.unique(window_borders(text, n)[full_windows(text, n)])
+        keys = blocks.different(window_borders(text, n)[full_windows(text, n)])
         return blocks.requests(path, BORDERS, ranges, keys, np.ones(len(keys), bool))
 
     shared = staged(blocks.answer(blocks.ask(staged_docs, ask_borders), lambda key, _: np.bincount(key)[key] > 1, "bool"), "substring-borders")
@@ -175,7 +175,7 @@ def remove_repeats(docs: DataFrame, n: int = LENGTH) -> DataFrame:
         np.minimum.at(first, key, doc)
         return first[key] < doc
 
-    asked = shared.groupBy("block").applyInArrow(ask_windows, blocks.REQUESTS)
+    asked = blocks.by_block(shared, ranges).applyInArrow(ask_windows, blocks.REQUESTS)
     verified = blocks.answer(asked, has_earlier, "int64")
 
     def cut(rows: pa.Table) -> pa.Table:
@@ -188,7 +188,7 @@ def remove_repeats(docs: DataFrame, n: int = LENGTH) -> DataFrame:
     schema = docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text")).schema
     for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept", "string")):
         schema = schema.add(name, kind)
-    cleaned = shared.unionByName(staged(verified, "substring-windows")).groupBy("block").applyInArrow(cut, schema)
+    cleaned = blocks.by_block(shared.unionByName(staged(verified, "substring-windows")), ranges).applyInArrow(cut, schema)
     return cleaned.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns], "n_words", "n_removed", "kept")
 
 
