@@ -103,10 +103,13 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def requests(block: str, kind: int, ranges: int, keys: np.ndarray, values: np.ndarray) -> list[dict]:
-    """Rows asking about sorted different keys; ``values`` go along. Every range gets a row, so every block gets answers."""
+    """Rows asking about sorted different keys; ``values`` go along.
+
+    Ranges without keys are left out, but for the first: so every block gets an answer.
+    """
     bounds = np.searchsorted(keys, np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // max(ranges, 2)))
     return [{"kind": kind, "range": r, "block": block, "keys": k.tobytes(), "values": v.tobytes()}
-            for r, (k, v) in enumerate(zip(np.split(keys, bounds), np.split(values, bounds)))]
+            for r, (k, v) in enumerate(zip(np.split(keys, bounds), np.split(values, bounds))) if len(k) or not r]
 
 
 def answer(asked: DataFrame, combine: Callable[[np.ndarray, np.ndarray], np.ndarray], dtype: str) -> DataFrame:
