@@ -164,7 +164,8 @@ def read_captures(directory: DataFrame, urls: list[str] | None = None) -> DataFr
             for start in range(0, len(block), 100):
                 found = [parse(read_range(files, *capture[2:])) for capture in block[start:start + 100]]
                 yield from pa.Table.from_pylist(found, schema).to_batches()
-    return directory.repartition("first_key", "offset").mapInArrow(read, RECORD)
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by number: the directory is small, its records are not
+    return directory.repartition(tasks).mapInArrow(read, RECORD)
 
 
 def archive_report(spark, folder: str) -> DataFrame:
