@@ -12,24 +12,25 @@ from pyspark.sql import functions as F
 
 from shardline.operators.stats import known, with_all_splits
 from shardline.schema import DEFAULT_SETTINGS, Settings
+from shardline.session import work_folder
 
 
 def ordinal_within(df: DataFrame, group: str, order: str, partitions: int | None = None) -> DataFrame:
     """Adds ``ordinal``: the 0-based place of a row in its group when ordered by ``order`` (unique).
 
-    Rows are range-partitioned on (group, order); each partition's rows are
-    counted, the counts (one per partition) give offsets, and each row adds its
-    rank inside its partition.
+    Rows fall into ranges of ``order`` (a number) whose bounds are computed once and
+    used as constants; the ranges' counts give offsets, and each row adds its rank
+    inside its range. ``df`` is read more than once and must give the same rows.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offs = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(group, "_pid", "_off")
-    rank = F.row_number().over(Window.partitionBy(group, "_pid").orderBy(order)) - 1
-    return (ranged.withColumn("_r", rank).join(F.broadcast(offs), [group, "_pid"])
-            .withColumn("ordinal", (F.col("_off") + F.col("_r")).cast("bigint")).drop("_pid", "_r", "_off"))
+    n = min(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 256)
+    bounds = sorted(set(df.approxQuantile(order, [i / n for i in range(1, n)], 0.01))) if n > 1 else []
+    ranged = df.withColumn("_range", sum(((F.col(order) >= b).cast("int") for b in bounds), F.lit(0)))
+    counts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offs = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(group, "_range", "_off")
+    rank = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order)) - 1
+    return (ranged.withColumn("_r", rank).join(F.broadcast(offs), [group, "_range"])
+            .withColumn("ordinal", (F.col("_off") + F.col("_r")).cast("bigint")).drop("_range", "_r", "_off"))
 
 
 def nll(label_logp: Column | None = None) -> Column:
@@ -62,9 +63,14 @@ def split_metrics(scored: DataFrame, m: int, settings: Settings = DEFAULT_SETTIN
 
 def batch_metrics(scored: DataFrame, m: int, settings: Settings = DEFAULT_SETTINGS,
                   splits: tuple[str, ...] | None = None) -> DataFrame:
-    """split, batch, rows, known_rows, loss, accuracy of consecutive batches in idx order."""
+    """split, batch, rows, known_rows, loss, accuracy of consecutive batches in idx order.
+
+    The scores are written once, in their narrow form: numbering reads them several times.
+    """
     names = splits or settings.split_names[1:]
-    s = ordinal_within(scored.where(F.col("split").isin(*names)), "split", "idx")
+    path = work_folder(scored.sparkSession, "batch-scores")
+    scored.where(F.col("split").isin(*names)).select("split", "idx", "label", "prediction", "label_logp").write.parquet(path)
+    s = ordinal_within(scored.sparkSession.read.parquet(path), "split", "idx")
     k = known(F.col("label"), m)
     return (s.withColumn("batch", F.floor(F.col("ordinal") / F.lit(settings.batch_size)).cast("bigint"))
             .groupBy("split", "batch")
@@ -132,10 +138,11 @@ def running_loss(log: DataFrame, train_split: str = "train") -> DataFrame:
 
 
 def sampled_summary(log: DataFrame, every: int = 100, train_split: str = "train") -> DataFrame:
-    """Per (run, epoch): train steps that are multiples of ``every`` and their mean loss and accuracy."""
-    return (log.where((F.col("split") == train_split) & (F.pmod(F.col("step"), F.lit(every)) == 0))
-            .groupBy("run_id", "epoch")
-            .agg(F.count(F.lit(1)).alias("sampled_steps"), F.avg("loss").alias("loss"), F.avg("accuracy").alias("accuracy")))
+    """Per (run, epoch) with train steps: those that are multiples of ``every``, and their mean loss and accuracy."""
+    sampled = F.pmod(F.col("step"), F.lit(every)) == 0
+    return (log.where(F.col("split") == train_split).groupBy("run_id", "epoch")
+            .agg(F.count_if(sampled).alias("sampled_steps"), F.avg(F.when(sampled, F.col("loss"))).alias("loss"),
+                 F.avg(F.when(sampled, F.col("accuracy"))).alias("accuracy")))
 
 
 def epoch_metrics(log: DataFrame, split: str = "validation") -> DataFrame:

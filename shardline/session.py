@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,19 +42,10 @@ def work_folder(spark: SparkSession, job: str) -> str:
             )
         base = tempfile.mkdtemp(prefix="shardline-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     base = base.rstrip("/")
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so object stores work too."""
     jvm = spark.sparkContext._jvm
@@ -66,26 +56,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a commit marker or a pointer) through Hadoop's file system."""
-    if is_local_path(path):
-        p = local_os_path(path)
-        os.makedirs(os.path.dirname(p), exist_ok=True)
-        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, p)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small text file through Hadoop's file system; None if there is none."""
     if not path_exists(spark, path):
         return None
-    if is_local_path(path):
-        with open(local_os_path(path), encoding="utf-8") as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    text = bytes(stream.readAllBytes()).decode("utf-8")
+    stream.close()
+    return text

@@ -13,7 +13,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardline.session import read_text, write_text
+from shardline.session import path_exists, read_text, write_text
 
 
 class StateTable:
@@ -23,6 +23,8 @@ class StateTable:
 
     def _pointer(self) -> dict | None:
         raw = read_text(self.spark, f"{self.root}/_latest")
+        if raw is None and path_exists(self.spark, f"{self.root}/v=0"):
+            raise RuntimeError(f"{self.root} has versions but no pointer to the latest; starting anew would lose them")
         return json.loads(raw) if raw else None
 
     @property
