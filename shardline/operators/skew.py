@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Hot keys are found with bounded heavy-hitter summaries (at most about
-2 / share keys, so the list is safe to broadcast). Rows of the large side with
+2 / share keys). Rows of the large side with
 a hot key are spread over ``salts`` sub-keys by a hash of a row id; the small
 side's rows for those keys are copied once per sub-key. Every large-side row
 still meets exactly one copy, so inner, left, semi and anti joins keep their
@@ -22,15 +22,17 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, row_id: str, how: str = "inner",
-                hot: DataFrame | None = None, salts: int = 32, share: float = 0.01) -> DataFrame:
-    """``big.join(small, key, how)`` with the hot keys of ``big`` split across ``salts`` tasks."""
-    hot = hot if hot is not None else hot_keys(big, key, share)
-    flag = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
-    b = (big.join(flag, key, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts)))
-                     .otherwise(F.lit(0)).cast("int")).drop("_hot"))
-    s = (small.join(flag, key, "left")
-         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                        .otherwise(F.array(F.lit(0)))))
-         .withColumn("_salt", F.col("_salt").cast("int")).drop("_hot"))
-    return b.join(s, [key, "_salt"], how).drop("_salt")
+                salts: int | None = None, share: float = 0.01) -> DataFrame:
+    """``big.join(small, key, how)`` with the hot keys of ``big`` split across ``salts`` tasks.
+
+    By default a hot key is spread over as many tasks as a shuffle has. The hot keys are
+    looked up once and become literals, so both sides are sure to salt the same ones.
+    """
+    hot = [r[0] for r in hot_keys(big, key, share).distinct().collect() if r[0] is not None]
+    if not hot:
+        return big.join(small, key, how)
+    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(hot)
+    spread = F.when(is_hot, F.pmod(F.xxhash64(row_id), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return big.withColumn("_salt", spread).join(small.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
