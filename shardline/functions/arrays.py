@@ -29,8 +29,3 @@ def log_softmax(z: Column) -> Column:
 def argmax(z: Column) -> Column:
     """0-based index of the largest value; the first wins a tie."""
     return (F.array_position(z, F.array_max(z)) - F.lit(1)).cast("bigint")
-
-
-def element_at0(a: Column, i: Column) -> Column:
-    """a[i] for a 0-based index, null when out of range (never wraps around)."""
-    return F.get(a, i.cast("int"))

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from shardline.schema import DEFAULT_ROLES, Roles
 
 # Largest model, in bytes of float64 values, that is collected and broadcast to
-# executors; above it the embedding lookups run as joins instead.
+# executors; above it examples are scored with embedding lookups as joins.
 DEFAULT_BROADCAST_LIMIT = 1 << 30
 
+DENSE = ("fc0.weight", "fc0.bias", "fc1.weight", "fc1.bias")
+
 
 class CheckpointError(ValueError):
     """A checkpoint is missing, unreadable or does not fit the network."""
@@ -121,29 +123,32 @@ def model_bytes(checkpoint: DataFrame) -> int:
     return int(v or 0) * 8
 
 
-def load_network(checkpoint: DataFrame, roles: Roles = DEFAULT_ROLES,
-                 limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> Network:
-    """Collect a checkpoint into arrays, after checking that its size is bounded."""
-    size = model_bytes(checkpoint)
-    if size == 0:
-        raise CheckpointError("checkpoint has no tensors")
+def load_tensors(checkpoint: DataFrame, needed: list[str], limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> dict[str, np.ndarray]:
+    """Collect the named tensors into arrays, after checking that their size is bounded."""
+    chosen = checkpoint.where(F.col("tensor").isin(needed))
+    size = model_bytes(chosen)
     if size > limit_bytes:
-        raise CheckpointError(f"checkpoint holds {size} bytes, above the broadcast limit {limit_bytes}")
+        raise CheckpointError(f"tensors hold {size} bytes, above the broadcast limit {limit_bytes}")
     groups: dict[str, dict[int, list]] = {}
-    for r in checkpoint.select("tensor", "row", "values").toLocalIterator():
+    for r in chosen.select("tensor", "row", "values").toLocalIterator():
         groups.setdefault(r["tensor"], {})[int(r["row"])] = r["values"]
+    missing = [t for t in needed if t not in groups]
+    if missing:
+        raise CheckpointError(f"checkpoint lacks tensors: {missing}")
     tensors = {}
     for t, rows in groups.items():
         n = max(rows) + 1
         if sorted(rows) != list(range(n)):
             raise CheckpointError(f"tensor {t} rows are not numbered 0..{n - 1}")
         tensors[t] = np.asarray([rows[i] for i in range(n)], dtype=np.float64)
-    needed = [emb_name(c) for c in roles.categoricals] + [bag_name(s) for s in roles.item_sets] + [
-        "fc0.weight", "fc0.bias", "fc1.weight", "fc1.bias"]
-    missing = [t for t in needed if t not in tensors]
-    if missing:
-        raise CheckpointError(f"checkpoint lacks tensors: {missing}")
-    net = Network.from_tensors(tensors, roles)
+    return tensors
+
+
+def load_network(checkpoint: DataFrame, roles: Roles = DEFAULT_ROLES,
+                 limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> Network:
+    """The whole network of a checkpoint, which must fit the limit."""
+    lookups = [emb_name(c) for c in roles.categoricals] + [bag_name(s) for s in roles.item_sets]
+    net = Network.from_tensors(load_tensors(checkpoint, [*lookups, *DENSE], limit_bytes), roles)
     width = sum(a.shape[1] for a in net.categorical) + sum(a.shape[1] for a in net.item_sets) + len(roles.numerics)
     if net.w0.shape[1] != width or net.b0.shape[0] != net.w0.shape[0] or net.w1.shape[1] != net.w0.shape[0] \
             or net.b1.shape[0] != net.w1.shape[0]:

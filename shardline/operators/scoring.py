@@ -40,7 +40,7 @@ def pooled(table: np.ndarray, ids: np.ndarray, mode: str = "sum", mask_padding:
         if mode == "mean":
             return vecs.sum(axis=1) / np.maximum(keep.sum(axis=1), 1)
         if mode == "max":
-            return np.where(keep, vecs, -np.inf).max(axis=1, initial=-np.inf)
+            return np.where(keep.any(axis=1), np.where(keep, vecs, -np.inf).max(axis=1, initial=-np.inf), 0.0)  # an empty set gives zeros
     if mode == "sum":
         return vecs.sum(axis=1)
     if mode == "mean":

@@ -37,10 +37,3 @@ def with_split(df: DataFrame, id_col: str = "idx", settings: Settings = DEFAULT_
 def split_examples(valid: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """idx, hash, split for every valid example."""
     return with_split(valid.select("idx"), "idx", settings, hash_col="hash").select("idx", "hash", "split")
-
-
-def split_frame(names) -> DataFrame:
-    """A tiny frame with one row per split name, to keep empty splits in reports."""
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame([(n,) for n in names], "split string")

@@ -45,7 +45,7 @@ def validate_applications(spark: SparkSession, folder: str, quarantine: str | No
     checked = validation.application_reasons(_apps(spark, folder), _t(spark, folder, "merchants"),
                                              _t(spark, folder, "borrowers"))
     target = quarantine or work_folder(spark, "application-quarantine")
-    checked.where(F.col("rejected")).write.mode("overwrite").parquet(target)
+    checked.where(F.col("rejected")).write.parquet(target)
     return checked.where(F.size("reasons") > 0).select("application_id", "reasons", "rejected")
 
 
@@ -54,8 +54,8 @@ def ingest_applications(spark: SparkSession, folder: str, out: str | None = None
     raw = read_table(spark, folder, "applications", declared=True)
     clean, bad = ingest.split_applications(raw, _t(spark, folder, "merchants"), _t(spark, folder, "borrowers"))
     target = out or work_folder(spark, "applications")
-    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{target}/clean")
+    bad.write.parquet(f"{target}/quarantine")
+    clean.write.parquet(f"{target}/clean")
     return spark.read.parquet(f"{target}/clean")
 
 

@@ -11,6 +11,7 @@ from shardline.operators.splitting import split_examples as split_rows
 from shardline.plans import common
 from shardline.schema import DEFAULT_ROLES as R
 from shardline.schema import DEFAULT_SETTINGS as S
+from shardline.session import work_folder
 from shardline.sources.examples import select_roles
 from shardline.sources.tables import read_table
 
@@ -20,13 +21,20 @@ def read_examples(spark: SparkSession, folder: str) -> DataFrame:
     return select_roles(common.examples(spark, folder), R)
 
 
-def validate_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Role rules per distinct example; rows with a missing numeric are invalid."""
+def write_quarantine(spark: SparkSession, folder: str, out: str | None) -> None:
+    """Write the examples held back for a missing numeric to a new folder."""
+    common.quarantine(spark, folder).write.parquet(out or work_folder(spark, "quarantine"))
+
+
+def validate_examples(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Role rules per distinct example; rows with a missing numeric are invalid and go to a quarantine table."""
+    write_quarantine(spark, folder, quarantine)
     return validation.validate_examples(common.examples(spark, folder), common.items(spark, folder), R)
 
 
-def assemble_numeric(spark: SparkSession, folder: str) -> DataFrame:
-    """idx and the 13 numerics as one array, for every valid example."""
+def assemble_numeric(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """idx and the 13 numerics as one array, for every valid example; the others go to a quarantine table."""
+    write_quarantine(spark, folder, quarantine)
     v = common.valid(spark, folder, columns=())
     return v.select("idx", stats.assemble_numeric(v, R))
 

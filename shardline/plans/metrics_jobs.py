@@ -30,6 +30,6 @@ def write_metrics(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Best and last validation records per run, written as JSON records and read back."""
     recs = metrics.metric_records(metrics.best_epoch(metrics.epoch_metrics(_log(spark, folder), "validation")))
     target = out or work_folder(spark, "metric-records")
-    recs.write.mode("overwrite").partitionBy("record").json(target)
+    recs.write.partitionBy("record").json(target)
     return spark.read.schema("run_id string, epoch int, loss double, accuracy double, record string").json(target).select(
         "run_id", "record", "epoch", "loss", "accuracy")

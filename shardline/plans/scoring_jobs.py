@@ -55,18 +55,23 @@ def predict_label(spark: SparkSession, folder: str) -> DataFrame:
     return lp.select("idx", argmax(F.col("logp")).alias("prediction"), F.array_max("logp").alias("max_logp"))
 
 
-def score_examples(spark: SparkSession, folder: str) -> DataFrame:
+def score_examples(spark: SparkSession, folder: str, limit_bytes: int = model.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """Prediction and label log-probability of every valid example; a model above the limit is looked up by joins."""
+    if model.model_bytes(checkpoint(spark, folder)) > limit_bytes:
+        return score_examples_by_joins(spark, folder)
     s = scoring.score(common.valid(spark, folder), network(spark, folder), "scores", R, S)
     return s.select("idx", "label", "prediction", "label_logp")
 
 
-def scored_splits(spark: SparkSession, folder: str, weights: bool = False) -> DataFrame:
-    """Scores of every valid example with its split (and loss weight).
+def scored_splits(spark: SparkSession, folder: str, weights: bool = False,
+                  names: tuple[str, ...] = S.split_names) -> DataFrame:
+    """Scores of the valid examples of the named splits with their split (and loss weight).
 
     The split is a function of idx, so it is recomputed on the scores instead
     of joined back.
     """
-    s = with_split(scoring.score(common.valid(spark, folder), network(spark, folder), "scores", R, S), "idx", S)
+    rows = common.valid_split(spark, folder).where(F.col("split").isin(*names)).drop("split")
+    s = with_split(scoring.score(rows, network(spark, folder), "scores", R, S), "idx", S)
     if weights:
         m = common.items(spark, folder)
         w = stats.item_weights(common.train(spark, folder, columns=(R.item_set,)), R)
@@ -96,20 +101,20 @@ def evaluate_all_splits(spark: SparkSession, folder: str, out: str | None = None
     res = metrics.split_metrics(scored_splits(spark, folder, weights=True), m, S, weight="weight").select(
         "split", "rows", "known_rows", "loss", "weighted_loss", "accuracy")
     target = out or work_folder(spark, "split-metrics")
-    res.write.mode("overwrite").parquet(target)
+    res.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     m = common.items(spark, folder)
-    return metrics.batch_metrics(scored_splits(spark, folder), m, S)
+    return metrics.batch_metrics(scored_splits(spark, folder, names=S.split_names[1:]), m, S)
 
 
 def evaluate_split(spark: SparkSession, folder: str) -> DataFrame:
     """Validation and test as the training loop reports them: mean of full-batch metrics."""
     m = common.items(spark, folder)
-    scored = scored_splits(spark, folder)
-    sizes = stats.split_sizes(scored, m, R, S).where(F.col("split") != "train")
+    scored = scored_splits(spark, folder, names=S.split_names[1:])
+    sizes = stats.split_sizes(common.valid_split(spark, folder, columns=(R.label,)), m, R, S).where(F.col("split") != "train")
     return metrics.evaluate_batches(metrics.batch_metrics(scored, m, S), sizes, S)
 
 
@@ -120,25 +125,25 @@ def evaluate_test_split(spark: SparkSession, folder: str, out: str | None = None
     bad = [r["tensor"] for r in checks.where(~F.col("ok")).collect()]
     if bad:
         raise model.CheckpointError(f"checkpoint tensors fail their shape checks: {bad}")
-    scored = scored_splits(spark, folder).where(F.col("split") == "test")
-    sizes = stats.split_sizes(scored, m, R, S).where(F.col("split") == "test")
+    scored = scored_splits(spark, folder, names=("test",))
+    sizes = stats.split_sizes(common.valid_split(spark, folder, columns=(R.label,)), m, R, S).where(F.col("split") == "test")
     res = (metrics.evaluate_batches(metrics.batch_metrics(scored, m, S, ("test",)), sizes, S)
            .join(sizes.select("split", "rows"), "split")
            .select("split", F.col("loss").cast("double"), F.col("accuracy").cast("double"), "batches", "rows"))
     target = out or work_folder(spark, "test-metrics")
-    res.coalesce(1).write.mode("overwrite").json(target)
+    res.coalesce(1).write.json(target)
     return spark.read.schema("split string, loss double, accuracy double, batches bigint, rows bigint").json(target)
 
 
 def export_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write predictions partitioned by split (overwriting) and read them back."""
+    """Write predictions partitioned by split to a new folder and read them back."""
     target = out or work_folder(spark, "predictions")
     (scored_splits(spark, folder).select("idx", "split", "prediction", "prediction_logp", "label", "label_logp")
-     .write.mode("overwrite").partitionBy("split").parquet(target))
+     .write.partitionBy("split").parquet(target))
     return spark.read.parquet(target).select("idx", "split", "prediction", "prediction_logp", "label", "label_logp")
 
 
-def score_examples_by_joins(spark: SparkSession, folder: str) -> DataFrame:
+def score_examples_by_joins(spark: SparkSession, folder: str, limit_bytes: int = model.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Scores computed with embedding lookups as joins, for models too large to broadcast whole.
 
     Each example's 6 categorical rows and 10 padded set rows are looked up by
@@ -154,8 +159,8 @@ def score_examples_by_joins(spark: SparkSession, folder: str) -> DataFrame:
              .join(v.select("idx", "label", F.array(*[F.col(c).cast("double") for c in R.numerics]).alias("num")), "idx")
              .select("idx", "label", F.flatten(F.transform("_v", lambda x: x["vector"])).cast("array<double>").alias("looked_up"),
                      "num"))
-    net = network(spark, folder)
-    dense_bc = spark.sparkContext.broadcast((net.w0, net.b0, net.w1, net.b1))
+    dense = model.load_tensors(ck, list(model.DENSE), limit_bytes)
+    dense_bc = spark.sparkContext.broadcast(tuple(a.reshape(-1) if t.endswith("bias") else a for t, a in ((t, dense[t]) for t in model.DENSE)))
     widths = list(R.categorical_widths)
     set_w, set_n = R.item_set_widths[0], S.set_length
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,7 @@ def check_roles(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> None:
         if c not in fields:
             raise RoleError(f"missing role column: {c}")
     for c in roles.numerics:
-        if not isinstance(fields[c], T.NumericType):
+        if not isinstance(fields[c], (T.NumericType, VectorUDT)):
             raise RoleError(f"numeric column {c} is {fields[c].simpleString()}, not numeric")
     for c in (*roles.categoricals, roles.label, roles.index):
         if not _is_integral(fields[c]):
@@ -37,11 +39,19 @@ def check_roles(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> None:
             raise RoleError(f"item-set column {c} is {t.simpleString()}, not an array of integers")
 
 
+def as_double(df: DataFrame, name: str) -> Column:
+    """A numeric column as double; scalers leave theirs as vectors of one number."""
+    if not isinstance(df.schema[name].dataType, VectorUDT):
+        return F.col(name).cast("double")
+    parts = F.when(F.col(name).isNotNull(), vector_to_array(F.col(name)))
+    return F.when(F.size(parts) > 1, F.raise_error(F.lit(f"{name} holds vectors of several numbers"))).otherwise(F.get(parts, F.lit(0)))
+
+
 def select_roles(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Exactly the role columns in role order, with canonical types; values unchanged."""
     check_roles(df, roles)
     cols = [F.col(roles.index).cast("bigint").alias(roles.index)]
-    cols += [F.col(c).cast("double").alias(c) for c in roles.numerics]
+    cols += [as_double(df, c).alias(c) for c in roles.numerics]
     cols += [F.col(c).cast("bigint").alias(c) for c in roles.categoricals]
     cols += [F.col(c).cast("array<bigint>").alias(c) for c in roles.item_sets]
     cols += [F.col(roles.label).cast("bigint").alias(roles.label)]

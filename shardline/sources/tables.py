@@ -69,19 +69,3 @@ def read_table(spark: SparkSession, folder: str, name: str, declared: bool = Fal
     if declared:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(folder, name))
-
-
-class Catalog:
-    """The tables of one folder, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-    def declared(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name, declared=True)
