@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.functions.arrays import argmax, log_softmax as log_softmax_expr
+from shardline.functions.arrays import argmax
 from shardline.operators import embedding, metrics, model, scoring, stats
 from shardline.operators.splitting import with_split
 from shardline.plans import common
