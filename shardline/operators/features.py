@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions import text
 from shardline.functions.hashing import split_of, tagged_hash
-from shardline.functions.time import utc_date
+from shardline.functions.time import utc_date, utc_month
 from shardline.operators.skew import salted_join
 from shardline.schema import DEFAULT_SETTINGS, Settings
 
@@ -55,6 +55,15 @@ def history(apps: DataFrame, tgt: DataFrame | None = None) -> DataFrame:
     return salted_join(apps, t, "user_id", "application_id").where(F.col("started_at") < F.col("target_at"))
 
 
+def label_drift(targets: DataFrame) -> DataFrame:
+    """month, label, targets, share: each label's part of the targets that started in a UTC month.
+
+    The window runs over the counts, at most one row per item and month.
+    """
+    counts = targets.groupBy(utc_month(F.col("started_at")).alias("month"), "label").agg(F.count(F.lit(1)).alias("targets"))
+    return counts.withColumn("share", F.col("targets") / F.sum("targets").over(Window.partitionBy("month")))
+
+
 def target_labels(apps: DataFrame, dictionary: DataFrame, m: int) -> DataFrame:
     """user_id, application_id, started_at, merchant_id and label = the merchant's item id, or M."""
     d = dictionary.select(F.col("merchant_id").alias("target_merchant"), F.col("merchant_idx").alias("_idx")).dropDuplicates(["target_merchant"])

@@ -15,8 +15,9 @@ from shardline.schema import DEFAULT_SETTINGS, Settings
 from shardline.session import work_folder
 
 
-def ordinal_within(df: DataFrame, group: str, order: str, partitions: int | None = None) -> DataFrame:
-    """Adds ``ordinal``: the 0-based place of a row in its group when ordered by ``order`` (unique).
+def ordinal_within(df: DataFrame, group: str, order: str, partitions: int | None = None,
+                   ties: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``ordinal``: the 0-based place of a row in its group when ordered by ``order``, then ``ties`` (unique together).
 
     Rows fall into ranges of ``order`` (a number) whose bounds are computed once and
     used as constants; the ranges' counts give offsets, and each row adds its rank
@@ -28,7 +29,7 @@ def ordinal_within(df: DataFrame, group: str, order: str, partitions: int | None
     counts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offs = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(group, "_range", "_off")
-    rank = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order)) - 1
+    rank = F.row_number().over(Window.partitionBy(group, "_range").orderBy(order, *ties)) - 1
     return (ranged.withColumn("_r", rank).join(F.broadcast(offs), [group, "_range"])
             .withColumn("ordinal", (F.col("_off") + F.col("_r")).cast("bigint")).drop("_range", "_r", "_off"))
 

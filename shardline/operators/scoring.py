@@ -71,11 +71,32 @@ def log_softmax(z: np.ndarray) -> np.ndarray:
     return (z - m) - np.log(np.exp(z - m).sum(axis=1, keepdims=True))
 
 
+def rank_of(logp: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Place (from 1) of one item per row among all items; the lower id goes first in a tie."""
+    own = np.take_along_axis(logp, items[:, None], 1)
+    ahead = (logp > own) | ((logp == own) & (np.arange(logp.shape[1]) < items[:, None]))
+    return 1 + ahead.sum(axis=1)
+
+
+def best_items(logp: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
+    """The k candidates (sorted ids) with the highest values per row, best first; the lower id wins a tie."""
+    left = logp[:, candidates]
+    places = np.empty((len(left), min(k, len(candidates))), dtype=np.int64)
+    for i in range(places.shape[1]):  # k passes cost less than sorting all items
+        places[:, i] = left.argmax(axis=1)
+        np.put_along_axis(left, places[:, i:i + 1], -np.inf, 1)
+    return candidates[places]
+
+
 OUTPUTS = {
     "scores": T.StructType([
         T.StructField("idx", T.LongType()), T.StructField("label", T.LongType()),
         T.StructField("prediction", T.LongType()), T.StructField("prediction_logp", T.DoubleType()),
         T.StructField("label_logp", T.DoubleType())]),
+    "ranks": T.StructType([
+        T.StructField("idx", T.LongType()), T.StructField("label", T.LongType()),
+        T.StructField("prediction", T.LongType()), T.StructField("label_logp", T.DoubleType()),
+        T.StructField("label_rank", T.LongType())]),
     "features": T.StructType([T.StructField("idx", T.LongType()), T.StructField("features", T.ArrayType(T.DoubleType()))]),
     "logits": T.StructType([T.StructField("idx", T.LongType()), T.StructField("logits", T.ArrayType(T.DoubleType()))]),
     "logp": T.StructType([T.StructField("idx", T.LongType()), T.StructField("logp", T.ArrayType(T.DoubleType()))]),
@@ -127,7 +148,14 @@ def score_batches(batches, net_bc, output: str, n_cats: int, n_sets: int, set_le
             pred = np.argmax(z, axis=1)
             rows = np.arange(len(pred))
             known = (label >= 0) & (label < m)
-            llp = np.where(known, logp[rows, np.where(known, label, 0)], np.nan)
+            own = np.where(known, label, 0)
+            llp = np.where(known, logp[rows, own], np.nan)
+            if output == "ranks":
+                yield pa.RecordBatch.from_arrays(
+                    [idx, label_col, pa.array(pred.astype(np.int64)), pa.array(llp, mask=~known),
+                     pa.array(rank_of(logp, own), mask=~known)],
+                    ["idx", "label", "prediction", "label_logp", "label_rank"])
+                continue
             yield pa.RecordBatch.from_arrays(
                 [idx, label_col, pa.array(pred.astype(np.int64)), pa.array(logp[rows, pred]),
                  pa.array(llp, mask=~known)],
@@ -150,6 +178,7 @@ def score(df: DataFrame, net: Network, output: str = "scores", roles: Roles = DE
     """Run the forward pass over every row of ``df`` (role columns) and emit ``output``.
 
     ``scores`` gives idx, label, prediction, prediction_logp and label_logp;
+    ``ranks`` gives the label's place among all items instead of prediction_logp;
     ``features``, ``logits`` and ``logp`` give the named per-row array.
     """
     if output not in OUTPUTS:
@@ -163,6 +192,29 @@ def score(df: DataFrame, net: Network, output: str = "scores", roles: Roles = DE
     return inp.mapInArrow(lambda it: score_batches(it, bc, *args), OUTPUTS[output])
 
 
+def recommend(df: DataFrame, net: Network, candidates: list[int], k: int, roles: Roles = DEFAULT_ROLES,
+              settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """idx, rank, item, probability: the ``k`` likeliest candidate items of every row, or all if there are fewer.
+
+    Probabilities are over all items. Only the chosen items leave the map stage.
+    """
+    bc = df.sparkSession.sparkContext.broadcast(net)
+    allowed = np.array(sorted({c for c in candidates if 0 <= c < net.items}), dtype=np.int64)
+    args = ("logp", len(roles.categoricals), len(roles.item_sets), settings.set_length, len(roles.numerics), "sum", False)
+
+    def run(batches):
+        for rb in score_batches(batches, bc, *args):
+            logp = _fixed(rb.column(1), bc.value.items)
+            items = best_items(logp, allowed, k)
+            ranks = np.broadcast_to(np.arange(1, items.shape[1] + 1, dtype=np.int32), items.shape)
+            yield pa.RecordBatch.from_arrays(
+                [rb.column(0).take(pa.array(np.repeat(np.arange(len(items)), items.shape[1]))), pa.array(ranks.ravel()),
+                 pa.array(items.ravel()), pa.array(np.exp(np.take_along_axis(logp, items, 1)).ravel())],
+                ["idx", "rank", "item", "probability"])
+
+    return network_input(df, net.items, roles, settings).mapInArrow(run, "idx bigint, rank int, item bigint, probability double")
+
+
 def _dense_vectors(batches, layers_bc, width: int, n_out: int):
     layers = layers_bc.value
     chunk = max(1, CHUNK_VALUES // max(width, n_out, max(w.shape[0] for w, _ in layers)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shardline.functions.arrays import pad_item_set
 from shardline.schema import DEFAULT_ROLES, DEFAULT_SETTINGS, Roles, Settings
+from shardline.sources.examples import as_doubles
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -138,6 +139,19 @@ def item_frequency(train: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     return set_elements(train, roles).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
 
 
+def item_cooccurrence(train: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """item_a < item_b, sets: in how many train sets both items occur, however often in each.
+
+    Pairs are made row by row within a set and counted before the shuffle, so an
+    item found in most sets is spread like any other.
+    """
+    items = F.array_sort(F.array_distinct(F.array_compact(roles.item_set)))
+    firsts = train.select(items.alias("items")).select("items", F.posexplode("items").alias("at", "item_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return (firsts.select("item_a", F.explode(later).alias("item_b"))
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("sets")))
+
+
 def balanced_weights(frequency: DataFrame) -> DataFrame:
     """w = T / (K * n): T total occurrences, K distinct items; unseen items get no row."""
     totals = frequency.agg(F.sum("n").alias("T"), F.count(F.lit(1)).alias("K"))
@@ -177,6 +191,14 @@ def assemble_numeric(valid: DataFrame, roles: Roles = DEFAULT_ROLES, out: str =
     return F.array(*vals).alias(out)
 
 
+def assemble_columns(df: DataFrame, columns: list[str], out: str = "numeric_features") -> DataFrame:
+    """``df`` with the entries of all columns, numbers or feature vectors, one after another in one array.
+
+    The array is null where any column is null. Other column types raise RoleError.
+    """
+    return df.withColumn(out, F.concat(*[as_doubles(df, c) for c in columns]))
+
+
 def prepared(valid_split: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """index, categoricals, item set, label, numeric array and split, in that order."""
     return valid_split.select(roles.index, *roles.categoricals, *roles.item_sets, roles.label,

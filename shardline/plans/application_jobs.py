@@ -113,6 +113,11 @@ def item_sets(spark: SparkSession, folder: str) -> DataFrame:
     return features.item_sets(_apps(spark, folder, TARGET_COLUMNS), _t(spark, folder, "merchant_index"))
 
 
+def label_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of every item among the target labels; a growing share of M shows a stale dictionary."""
+    return features.label_drift(target_labels(spark, folder))
+
+
 def target_labels(spark: SparkSession, folder: str) -> DataFrame:
     return features.target_labels(_apps(spark, folder, TARGET_COLUMNS), _t(spark, folder, "merchant_index"), _m(spark, folder))
 

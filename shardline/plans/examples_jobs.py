@@ -39,6 +39,14 @@ def assemble_numeric(spark: SparkSession, folder: str, quarantine: str | None =
     return v.select("idx", stats.assemble_numeric(v, R))
 
 
+def assemble_vectors(df: DataFrame, columns: list[str], quarantine: str | None = None) -> DataFrame:
+    """idx and all entries of the columns (numbers or feature vectors) as one array; rows with a null go to a quarantine table."""
+    rows = stats.assemble_columns(df, columns)
+    complete = F.col("numeric_features").isNotNull()
+    rows.where(~complete).drop("numeric_features").write.parquet(quarantine or work_folder(df.sparkSession, "quarantine"))
+    return rows.where(complete).select("idx", "numeric_features")
+
+
 def split_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable hash split of the valid examples."""
     return split_rows(common.valid(spark, folder, columns=()))
@@ -87,6 +95,11 @@ def item_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return stats.item_frequency(common.train(spark, folder, columns=(R.item_set,)), R)
 
 
+def item_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """How many train item sets hold both of two items, to seed the item-set embeddings."""
+    return stats.item_cooccurrence(common.train(spark, folder, columns=(R.item_set,)), R)
+
+
 def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
     return stats.balanced_weights(stats.item_frequency(common.train(spark, folder, columns=(R.item_set,)), R))
 

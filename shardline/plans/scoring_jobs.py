@@ -23,6 +23,14 @@ def network(spark: SparkSession, folder: str) -> model.Network:
     return model.load_network(checkpoint(spark, folder), R)
 
 
+def require_sound_checkpoint(spark: SparkSession, folder: str, m: int) -> None:
+    """Raise CheckpointError if a saved tensor's shape doesn't fit the network or the M items."""
+    checks = model.check_checkpoint(checkpoint(spark, folder), m, R)
+    bad = [r["tensor"] for r in checks.where(~F.col("ok")).collect()]
+    if bad:
+        raise model.CheckpointError(f"checkpoint tensors fail their shape checks: {bad}")
+
+
 def load_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Shape and consistency checks of every saved tensor against the item count."""
     return model.check_checkpoint(checkpoint(spark, folder), common.items(spark, folder), R)
@@ -64,14 +72,14 @@ def score_examples(spark: SparkSession, folder: str, limit_bytes: int = model.DE
 
 
 def scored_splits(spark: SparkSession, folder: str, weights: bool = False,
-                  names: tuple[str, ...] = S.split_names) -> DataFrame:
+                  names: tuple[str, ...] = S.split_names, output: str = "scores") -> DataFrame:
     """Scores of the valid examples of the named splits with their split (and loss weight).
 
     The split is a function of idx, so it is recomputed on the scores instead
     of joined back.
     """
     rows = common.valid_split(spark, folder).where(F.col("split").isin(*names)).drop("split")
-    s = with_split(scoring.score(rows, network(spark, folder), "scores", R, S), "idx", S)
+    s = with_split(scoring.score(rows, network(spark, folder), output, R, S), "idx", S)
     if weights:
         m = common.items(spark, folder)
         w = stats.item_weights(common.train(spark, folder, columns=(R.item_set,)), R)
@@ -121,10 +129,7 @@ def evaluate_split(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_test_split(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Score the test split with the checked checkpoint; write and return the test metrics record."""
     m = common.items(spark, folder)
-    checks = model.check_checkpoint(checkpoint(spark, folder), m, R)
-    bad = [r["tensor"] for r in checks.where(~F.col("ok")).collect()]
-    if bad:
-        raise model.CheckpointError(f"checkpoint tensors fail their shape checks: {bad}")
+    require_sound_checkpoint(spark, folder, m)
     scored = scored_splits(spark, folder, names=("test",))
     sizes = stats.split_sizes(common.valid_split(spark, folder, columns=(R.label,)), m, R, S).where(F.col("split") == "test")
     res = (metrics.evaluate_batches(metrics.batch_metrics(scored, m, S, ("test",)), sizes, S)

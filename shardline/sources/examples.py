@@ -47,6 +47,16 @@ def as_double(df: DataFrame, name: str) -> Column:
     return F.when(F.size(parts) > 1, F.raise_error(F.lit(f"{name} holds vectors of several numbers"))).otherwise(F.get(parts, F.lit(0)))
 
 
+def as_doubles(df: DataFrame, name: str) -> Column:
+    """A number or a feature vector of any length as an array of doubles; null stays null."""
+    kind = df.schema[name].dataType
+    if isinstance(kind, VectorUDT):
+        return F.when(F.col(name).isNotNull(), vector_to_array(F.col(name)))
+    if isinstance(kind, T.NumericType):
+        return F.when(F.col(name).isNotNull(), F.array(F.col(name).cast("double")))
+    raise RoleError(f"column {name} is {kind.simpleString()}, neither a number nor a feature vector")
+
+
 def select_roles(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Exactly the role columns in role order, with canonical types; values unchanged."""
     check_roles(df, roles)
