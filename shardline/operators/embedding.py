@@ -30,6 +30,25 @@ def embed_categoricals(df: DataFrame, checkpoint: DataFrame, roles: Roles = DEFA
             .select(roles.index, "feature", "position", F.coalesce("values", "last_values").alias("vector")))
 
 
+def item_set_rows(df: DataFrame, checkpoint: DataFrame, m: int, roles: Roles = DEFAULT_ROLES,
+                  settings: Settings = DEFAULT_SETTINGS, mask_padding: bool = False) -> DataFrame:
+    """idx, pos, vector: the set-table row of every padded id; ids outside 0..M use row M.
+
+    Half of all padded ids or more are M, so these get its row from a one-row
+    broadcast; only real ids are joined by key.
+    """
+    padded = df.select(roles.index, F.posexplode(pad_item_set(F.col(roles.item_set), m, settings.set_truncate,
+                                                             settings.set_length)).alias("pos", "item"))
+    real = F.col("item").between(0, m - 1)
+    table = checkpoint.where(F.col("tensor") == bag_name(roles.item_set)).select(
+        F.col("row").cast("bigint").alias("item"), F.col("values").cast("array<double>").alias("vector"))
+    found = padded.where(real).join(table, "item", "left").select(roles.index, "pos", "vector")
+    if mask_padding:
+        return found
+    padding = table.where(F.col("item") == m).select("vector")
+    return found.unionByName(padded.where(~real).select(roles.index, "pos").crossJoin(F.broadcast(padding)))
+
+
 def embed_item_set(df: DataFrame, checkpoint: DataFrame, m: int, roles: Roles = DEFAULT_ROLES,
                    settings: Settings = DEFAULT_SETTINGS, mask_padding: bool = False) -> DataFrame:
     """idx, vector: the sum of the set-table rows of the padded ids, padding rows included.
@@ -37,18 +56,10 @@ def embed_item_set(df: DataFrame, checkpoint: DataFrame, m: int, roles: Roles =
     Each example contributes exactly ``set_length`` looked-up rows, so the
     per-example group that folds them is bounded.
     """
-    t = bag_name(roles.item_set)
-    padded = df.select(roles.index, F.posexplode(pad_item_set(F.col(roles.item_set), m, settings.set_truncate,
-                                                             settings.set_length)).alias("pos", "item"))
-    padded = padded.withColumn("item", F.when((F.col("item") < 0) | (F.col("item") > m), F.lit(m)).otherwise(F.col("item")))
-    if mask_padding:
-        padded = padded.where(F.col("item") != m)
-    ck = checkpoint.where(F.col("tensor") == t).select(F.col("row").cast("bigint").alias("item"),
-                                                       F.col("values").cast("array<double>").alias("v"))
     width = roles.item_set_widths[0]
     zero = F.array_repeat(F.lit(0.0).cast("double"), width)
-    vec = (padded.join(ck, "item", "left")
-           .groupBy(roles.index).agg(F.collect_list("v").alias("vs"))
+    vec = (item_set_rows(df, checkpoint, m, roles, settings, mask_padding)
+           .groupBy(roles.index).agg(F.collect_list("vector").alias("vs"))
            .select(roles.index, F.aggregate("vs", zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("vector")))
     if mask_padding:
         vec = df.select(roles.index).join(vec, roles.index, "left").select(
@@ -78,12 +89,6 @@ def lookup_rows(df: DataFrame, checkpoint: DataFrame, m: int, roles: Roles = DEF
     """
     cats = embed_categoricals(df, checkpoint, roles).select(
         roles.index, F.col("position").alias("slot"), F.col("vector").cast("array<double>").alias("vector"))
-    t = bag_name(roles.item_set)
-    padded = df.select(roles.index, F.posexplode(pad_item_set(F.col(roles.item_set), m, settings.set_truncate,
-                                                             settings.set_length)).alias("pos", "item"))
-    padded = padded.withColumn("item", F.when((F.col("item") < 0) | (F.col("item") > m), F.lit(m)).otherwise(F.col("item")))
-    ck = checkpoint.where(F.col("tensor") == t).select(F.col("row").cast("bigint").alias("item"),
-                                                       F.col("values").cast("array<double>").alias("vector"))
-    sets = padded.join(ck, "item", "left").select(
+    sets = item_set_rows(df, checkpoint, m, roles, settings).select(
         roles.index, (F.col("pos") + F.lit(len(roles.categoricals))).alias("slot"), "vector")
     return cats.unionByName(sets)
