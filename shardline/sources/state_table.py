@@ -1,15 +1,16 @@
 """Keyed Parquet tables that are replaced version by version.
 
 Each commit writes a complete new version of every part (for example the
-state rows and the keys already merged) under ``<root>/v=<n>/<part>`` and then
-points ``<root>/_latest`` at it, so readers only ever see finished versions and
-a failed commit leaves the previous one in place. A commit may carry the id of
+state rows and the keys already merged) under a new folder ``<root>/v=<n>/<id>`` and
+then points ``<root>/_latest`` at it, so readers only ever see finished versions and
+a failed commit leaves the previous one in place; nothing written is ever replaced. A commit may carry the id of
 the stream batch it applies; re-running that batch finds it already applied.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,14 +39,15 @@ class StateTable:
         return -1 if p is None or p.get("batch") is None else int(p["batch"])
 
     def read(self, part: str = "rows") -> DataFrame | None:
-        v = self.version
-        return None if v < 0 else self.spark.read.parquet(f"{self.root}/v={v}/{part}")
+        p = self._pointer()
+        return None if p is None else self.spark.read.parquet(f"{self.root}/{p['folder']}/{part}")
 
     def commit(self, parts: dict[str, DataFrame], batch: int | None = None) -> int:
         v = self.version + 1
+        folder = f"v={v}/{uuid.uuid4().hex[:12]}"
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/v={v}/{name}")
-        write_text(self.spark, f"{self.root}/_latest", json.dumps({"version": v, "batch": batch}))
+            df.write.parquet(f"{self.root}/{folder}/{name}")
+        write_text(self.spark, f"{self.root}/_latest", json.dumps({"version": v, "batch": batch, "folder": folder}))
         return v
 
 
