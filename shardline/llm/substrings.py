@@ -47,7 +47,7 @@ def symbol_borders(text: Words, n: int) -> tuple[np.ndarray, int]:
         return opens[:-1], 0
     same = np.concatenate([[False], symbols[1:] == symbols[:-1]]) & ~opens[:-1]
     run = np.cumsum(~same) - 1
-    length = np.bincount(run)[run]
+    length = np.minimum(np.bincount(run)[run], LONGEST_RUN + 1)  # a window may see only a part of a longer run
     names = np.where(length > 1, mixed(symbols + length.astype(np.uint64) * STEP), symbols)
     symbols, sizes, kept = merge(symbols, sizes, same & (length <= LONGEST_RUN), names)
     places, margin, longest = places[kept], LONGEST_RUN, LONGEST_RUN

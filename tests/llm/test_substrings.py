@@ -45,5 +45,17 @@ def test_repeats_match_a_plain_search(spark, prose, monkeypatch, n):
     assert all(r.n_words - r.n_removed == len(r.kept.split()) for r in got)
 
 
+def test_passages_between_runs_of_unequal_length(spark, prose, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    rows = []
+    for i in range(300):
+        cell, first, last = f"{i % 10} ", prose(13, i), prose(13, 1000 + i)  # with 7 cells, one window of 20 words
+        rows += [(i, f"{cell * 7}{first} end{i} {last} {cell * 7}", None, None),
+                 (1000 + i, f"{cell * 9}{first} stop{i} {last} {cell * 9}", None, None)]
+    rows.sort()  # a passage and its copy are in different blocks
+    got = substrings.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.kept for r in got} == dict(zip([r[0] for r in rows], by_hand(rows, 20)))
+
+
 def test_empty_table(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
