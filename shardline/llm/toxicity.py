@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardline.llm.near_duplicates import near_classes
 from shardline.llm.text import SPACE, staged, words
 from shardline.sources.tables import read_table
 
@@ -77,15 +78,18 @@ def with_hits(rows: DataFrame, dictionaries: tuple[bytes, bytes]) -> DataFrame:
 
 
 def train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
-    """Contents of the toxic and the ordinary dictionary from rows (text, toxic)."""
-    totals = labelled.agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o")).first()
+    """Contents of the toxic and the ordinary dictionary from rows (text, toxic, class_id).
+
+    A word counts once for all near copies of a text (``class_id``) with the same label.
+    """
+    totals = labelled.select("class_id", "toxic").distinct().agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o")).first()
     t, o = max(totals.t, 1), max(totals.o, 1)
     share = (F.col("t") + F.col("o") + 1) / (t + o + 2)
     contrast = (F.col("t") / t - F.col("o") / o) / F.sqrt(share * (1 - share) * (1 / t + 1 / o))
     found = words(F.lower("text"))
     stems = F.transform(found, lambda w: F.substring(w, 1, STEM))
-    seen = staged(labelled.select("toxic", F.explode(F.array_distinct(F.concat(found, stems))).alias("word"))
-                  .where(F.length("word") < 40).groupBy("word")
+    seen = staged(labelled.select("class_id", "toxic", F.explode(F.array_distinct(F.concat(found, stems))).alias("word"))
+                  .where(F.length("word") < 40).distinct().groupBy("word")
                   .agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("o"))
                   .where("t + o >= 5").withColumn("contrast", contrast), "toxicity-words")
 
@@ -100,9 +104,12 @@ def train_dictionaries(labelled: DataFrame) -> tuple[bytes, bytes]:
 
 
 def calibrate(measured: DataFrame) -> tuple[int, list[float]]:
-    """The best threshold's place in SAVINGS, and the share of toxic texts by number of hits, never falling."""
-    counts = measured.select("toxic", F.posexplode("hits").alias("at", "n")).groupBy(
-        "at", F.least("n", F.lit(MOST_HITS)).alias("n")).agg(F.count_if("toxic").alias("t"), F.count(F.lit(1)).alias("all")).collect()
+    """The best threshold's place in SAVINGS, and the share of toxic texts by number of hits, never falling.
+
+    Near copies with the same label and number of hits count once.
+    """
+    counts = measured.select("class_id", "toxic", F.posexplode("hits").alias("at", "n")).withColumn(
+        "n", F.least("n", F.lit(MOST_HITS))).distinct().groupBy("at", "n").agg(F.count_if("toxic").alias("t"), F.count(F.lit(1)).alias("all")).collect()
     best = None
     for at in range(len(SAVINGS)):
         toxic, total = np.zeros(MOST_HITS + 1), np.zeros(MOST_HITS + 1)
@@ -119,15 +126,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """``docs`` with ``toxicity``, the probability (0 to 1) that a text would be labelled toxic.
 
     ``labels`` has (doc_id, toxic 0/1) and may cover some documents only; null labels are
-    ignored and copies of a text train once. Training looks at ``sample`` labelled texts at
+    ignored and near copies of a text count once. Training looks at ``sample`` labelled texts at
     most; scoring at every whole text. A null or empty text has no hits. Without labels,
     every text gets the same low score. An input column ``toxicity`` is replaced.
     """
     chosen = staged(labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "toxicity-sample")
-    longest = F.array_max(F.transform(words("text"), lambda w: F.struct(F.length(w), w)))  # near copies share it
-    labelled = staged(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").groupBy(longest.alias("longest"))
-                      .agg(F.min(F.struct("text", "toxic")).alias("first")).select("first.*"), "toxicity-texts")
+    labelled = staged(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id"), "toxicity-texts")
+    classes = near_classes(labelled).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    labelled = staged(labelled.join(classes, "doc_id").select("text", "toxic", "class_id"), "toxicity-classes")
     dictionaries = train_dictionaries(labelled)
     at, rates = calibrate(with_hits(labelled, dictionaries))
     rows = with_hits(docs.select(F.struct(*[c for c in docs.columns if c != "toxicity"]).alias("doc"), "text"), dictionaries)

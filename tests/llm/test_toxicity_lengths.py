@@ -25,6 +25,14 @@ def test_toxic_words_are_learnt_and_found(spark, prose):
     assert kept.columns == docs.columns and 440 <= kept.count() <= 465
 
 
+def test_texts_with_a_common_footer_all_train(spark, prose):
+    footer = "https://example.org/an/address/longer/than/any/word"
+    rows = [(i, f"{prose(60, i)} {'grumblefax snorkwit ' * (i % 4 == 0)}{footer}") for i in range(400)]  # made-up insults
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).collect()
+    assert all((r.toxicity >= 0.5) == (r.doc_id % 4 == 0) for r in scored)
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
