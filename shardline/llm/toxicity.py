@@ -3,8 +3,8 @@
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. They share
 the common words and differ in those that one kind of text uses far more often. Every word
 of a text is a window: if it compresses to clearly fewer bytes with the toxic dictionary, it
-is a hit. How many bytes count as clear, and what a number of hits means, is calibrated on
-labelled texts.
+is a hit. A text is judged by its densest stretch, as chance hits add up in long texts. How many
+bytes count as clear, and what a number of hits means, is calibrated on labelled texts.
 """
 
 from __future__ import annotations
@@ -39,8 +39,11 @@ OWN, COMMON = 2_000, 1_500
 SAVINGS = range(1, 8)
 """Saved bytes tried as the threshold of a hit."""
 
+STRETCH = 100
+"""Consecutive words whose hits count together."""
+
 MOST_HITS = 4
-"""This many hits or more are one class of the calibration."""
+"""This many hits or more in a stretch are one class of the calibration."""
 
 
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -53,8 +56,19 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=trained, compression_params=settings)
 
 
+def densest(hit: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The most hits in any STRETCH consecutive words of each text; ``ends`` has where the texts end."""
+    places = np.flatnonzero(hit)
+    text = np.searchsorted(ends, places, side="right")
+    start = np.concatenate([[0], ends])[text]
+    first = np.searchsorted(places, np.maximum(start, places - STRETCH + 1))
+    most = np.zeros(len(ends), np.int64)
+    np.maximum.at(most, text, np.arange(1, len(places) + 1) - first)
+    return most
+
+
 def saved_bytes(batches: Iterator[pa.RecordBatch], toxic: bytes, ordinary: bytes) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by ``hits``: its number of windows that save at least each of SAVINGS bytes."""
+    """Replace ``text`` by ``hits``: the most windows in a stretch that save at least each of SAVINGS bytes."""
     by_toxic, by_ordinary = compressor(toxic), compressor(ordinary)
     for batch in batches:
         texts = pc.ascii_lower(pc.fill_null(batch.column("text"), ""))
@@ -65,7 +79,7 @@ def saved_bytes(batches: Iterator[pa.RecordBatch], toxic: bytes, ordinary: bytes
         saved = np.array([len(by_ordinary.compress(w)) - len(by_toxic.compress(w)) for w in windows], np.int64)
         of_word = saved[coded.indices.to_numpy()] if len(windows) else saved
         ends = np.cumsum(pc.list_value_length(cut).to_numpy(zero_copy_only=False)).astype(np.int64)
-        hits = [np.diff(np.concatenate([[0], np.cumsum(of_word >= s)])[np.concatenate([[0], ends])]) for s in SAVINGS]
+        hits = [densest(of_word >= s, ends) for s in SAVINGS]
         flat = pa.array(np.stack(hits, 1).astype(np.int64).ravel())
         offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(SAVINGS))
         rest = [n for n in batch.schema.names if n != "text"]

@@ -25,6 +25,17 @@ def test_toxic_words_are_learnt_and_found(spark, prose):
     assert kept.columns == docs.columns and 440 <= kept.count() <= 465
 
 
+def test_long_texts_are_judged_by_their_densest_stretch(spark, prose):
+    insults = "grumblefax snorkwit blatherpod"  # made up for the test
+    rows = [(i, prose(60, i) + f" {insults} {prose(9, i)}" * (i % 4 == 0)) for i in range(400)]
+    scattered = " ".join(f"{prose(3000, 500 + k)} snorkwit" for k in range(10))
+    rows += [(1000, scattered), (1001, f"{prose(15000, 600)} {insults} {insults} {prose(15000, 601)}")]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    clean, toxic = scored.where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert clean.toxicity < 0.5 <= toxic.toxicity
+
+
 def test_texts_with_a_common_footer_all_train(spark, prose):
     footer = "https://example.org/an/address/longer/than/any/word"
     rows = [(i, f"{prose(60, i)} {'grumblefax snorkwit ' * (i % 4 == 0)}{footer}") for i in range(400)]  # made-up insults
