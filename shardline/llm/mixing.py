@@ -18,6 +18,9 @@ from shardline.sources.tables import read_table
 CELL_BITS = 12
 """A sample is cut in two steps, each over 2**12 ranges of the documents' random tickets."""
 
+NEAR = 0.01
+"""A sample that misses at most this share of its target is completed by one last document only."""
+
 RESULT = ("size", "source_size", "target", "repeats")
 
 
@@ -54,45 +57,63 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
     return sources.withColumn("target", share.cast("double"))
 
 
+def in_sample(parts: str, ticket: Column, size: Column) -> Column:
+    """Whether a document lies in one of the ranges of tickets and is no larger than what was missing there."""
+    return F.exists(parts, lambda p: (ticket >= p["start"]) & (ticket < p["end"]) & (size <= p["most"]) & (p["most"] > 0))
+
+
 def sample_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source: ``whole`` repetitions, and the ticket below which documents come once more.
+    """For each source: ``whole`` repetitions, and the ``parts`` of the random order that come once more.
 
     Sizes are summed per range of tickets, so no source is ever sorted in one task:
     the first step finds the range in which the sample fills up, the second looks
-    inside it. One more document, ``extra``, is the one whose size comes nearest to what
-    is still missing, if it helps.
+    inside it. Documents larger than what is missing are passed over, and where one stops
+    the sample early, the next part goes on behind it with those that still fit. One more
+    document, ``extra``, is the one whose size comes nearest to what is still missing, if it helps.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     cuts = (targets.withColumn("whole", whole.cast("bigint"))
             .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-            .withColumn("cut", F.lit(0).cast("bigint")))
-    for step in (1, 0):
-        width = 1 << (CELL_BITS * step)
-        t, c = sized.alias("t"), cuts.alias("c")
-        inside = F.col("t.source").eqNullSafe(F.col("c.source")) & (F.col("t.ticket") >= F.col("c.cut"))
-        if step == 0:
-            inside &= F.col("t.ticket") < F.col("c.cut") + (1 << CELL_BITS)
-        cells = (t.join(c, inside).groupBy("c.source", "c.rest", (F.floor(F.col("t.ticket") / width) * width).alias("cell"))
-                 .agg(F.sum("t.size").alias("size")))
-        upto = F.sum("size").over(Window.partitionBy("source").orderBy("cell"))
-        taken = (cells.withColumn("fits", upto <= F.col("rest")).groupBy("source")
-                 .agg(F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0)).alias("got"),
-                      F.min(F.when(~F.col("fits"), F.col("cell"))).alias("opened")))
-        k = taken.alias("k")
-        cuts = staged(c.join(k, F.col("c.source").eqNullSafe(F.col("k.source")), "left").select(
-            "c.source", "c.source_size", "c.target", "c.whole",
-            (F.col("c.rest") - F.coalesce(F.col("k.got"), F.lit(0))).alias("rest"),
-            F.when(F.col("k.source").isNull() & F.col("k.got").isNull(), F.col("c.cut"))
-            .otherwise(F.coalesce(F.col("k.opened"), F.col("c.cut") + width * (1 << CELL_BITS))).cast("bigint").alias("cut")),
-            "mix-cuts")
+            .withColumn("cut", F.lit(0).cast("bigint"))
+            .withColumn("parts", F.expr("cast(array() as array<struct<start: bigint, end: bigint, most: double>>)")))
+    end, unfinished = 1 << (2 * CELL_BITS), True
+    while unfinished:
+        cuts = cuts.withColumn("start", F.col("cut")).withColumn("most", F.col("rest"))
+        for step in (1, 0):
+            cuts = next_cut(sized, cuts, step)
+        part = F.struct("start", F.col("cut").alias("end"), "most")
+        cuts = cuts.select("source", "source_size", "target", "whole", "rest", (F.col("cut") + 1).alias("cut"),
+                           F.concat("parts", F.array(part)).alias("parts"))
+        unfinished = not cuts.where((F.col("rest") > NEAR * F.col("target")) & (F.col("cut") < end)).isEmpty()
     t, c = sized.alias("t"), cuts.alias("c")
-    left = F.col("t.source").eqNullSafe(F.col("c.source")) & (F.col("t.ticket") >= F.col("c.cut"))
     miss = F.abs(F.col("t.size") - F.col("c.rest"))
-    extra = (t.join(c, left & (miss < F.col("c.rest"))).groupBy("c.source")
+    left = F.col("t.source").eqNullSafe(F.col("c.source")) & (miss < F.col("c.rest"))
+    extra = (t.join(c, left).where(~in_sample("c.parts", F.col("t.ticket"), F.col("t.size"))).groupBy("c.source")
              .agg(F.min_by("t.ticket", F.struct(miss, F.col("t.ticket"))).alias("extra"))).alias("e")
     return staged(c.join(extra, F.col("c.source").eqNullSafe(F.col("e.source")), "left").select("c.*", "e.extra"), "mix-cuts")
 
 
+def next_cut(sized: DataFrame, cuts: DataFrame, step: int) -> DataFrame:
+    """Move every ``cut`` to the range of tickets, or the ticket (step 0), in which ``rest`` is used up."""
+    width = 1 << (CELL_BITS * step)
+    t, c = sized.alias("t"), cuts.alias("c")
+    inside = (F.col("t.source").eqNullSafe(F.col("c.source")) & (F.col("t.ticket") >= F.col("c.cut"))
+              & (F.col("t.size") <= F.col("c.most")) & (F.col("c.most") > 0))
+    if step == 0:
+        inside &= F.col("t.ticket") < F.col("c.cut") + (1 << CELL_BITS)
+    cells = (t.join(c, inside).groupBy("c.source", "c.rest", (F.floor(F.col("t.ticket") / width) * width).alias("cell"))
+             .agg(F.sum("t.size").alias("size")))
+    upto = F.sum("size").over(Window.partitionBy("source").orderBy("cell"))
+    taken = (cells.withColumn("fits", upto <= F.col("rest")).groupBy("source")
+             .agg(F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0)).alias("got"),
+                  F.min(F.when(~F.col("fits"), F.col("cell"))).alias("opened")))
+    k = taken.alias("k")
+    behind = F.greatest(F.col("c.cut"), F.coalesce(F.col("k.opened"), F.lit(1 << (2 * CELL_BITS))))  # a range may open before the cut
+    return staged(c.join(k, F.col("c.source").eqNullSafe(F.col("k.source")), "left").select(
+        "c.source", "c.source_size", "c.target", "c.whole", "c.parts", "c.start", "c.most",
+        (F.col("c.rest") - F.coalesce(F.col("k.got"), F.lit(0))).alias("rest"), behind.cast("bigint").alias("cut")), "mix-cuts")
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float | None = None,
                 max_epochs: float = 3.0, seed: int = 23) -> DataFrame:
     """Documents with how often the mix takes each.
@@ -103,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
 
     Adds size (words), source_size, target (of its source, in words) and repeats; input
     columns of these names are replaced. A null source is a source of its own; a null or
-    empty text has size 0; repeated rows count each; rows sharing a doc_id are taken alike;
+    empty text has size 0; repeated rows count each; rows sharing doc_id and size are taken alike;
     an empty table gives an empty result. The same input and seed give the same mix.
     """
     sized = staged(docs.select("source", word_count("text").alias("size"), ticket(seed).alias("ticket")), "mix-sizes")
@@ -119,7 +140,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget: float
     cuts = sample_cuts(sized, fill_targets(sources, budget, max_epochs)).alias("c")
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in RESULT]).alias("doc"), F.col("source").alias("of"),
                        word_count("text").alias("size"), ticket(seed).alias("ticket"))
-    once_more = (F.col("ticket") < F.col("c.cut")) | F.col("ticket").eqNullSafe(F.col("c.extra"))
+    once_more = in_sample("c.parts", F.col("ticket"), F.col("size")) | F.col("ticket").eqNullSafe(F.col("c.extra"))
     repeats = F.col("c.whole") + once_more.cast("bigint")
     return (rows.join(cuts, F.col("of").eqNullSafe(F.col("c.source")), "left")
             .select("doc.*", "size", F.coalesce("c.source_size", F.lit(0)).cast("bigint").alias("source_size"),

@@ -43,5 +43,14 @@ def test_given_weights_budget_and_copies(spark, prose):
     assert [(r.source, r["count"]) for r in got] == [("a", 120)]
 
 
+def test_long_documents_do_not_end_a_sample(spark):
+    sizes = [400] * 1000 + [200_000, 80_000, 60_000]
+    docs = spark.createDataFrame([(i, "a", "w " * n, None) for i, n in enumerate(sizes)], SCHEMA).cache()
+    for seed in range(12):
+        mixed = mixing.mix_sources(docs, budget=90_000.0, seed=seed)
+        taken = mixed.selectExpr("sum(size * repeats)").first()[0]
+        assert abs(taken - 90_000) <= 400, seed
+
+
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
