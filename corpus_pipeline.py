@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occurred earlier; those left without any word go."""
-    cleaned = substrings.remove_repeats(docs)
+    cleaned = substrings.remove_repeats(docs, layout=True)
     changed = F.col("n_removed") > 0
     text = F.when(changed, F.col("kept")).otherwise(F.col("text"))
     if "n_chars" in docs.columns:

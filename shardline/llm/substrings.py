@@ -9,6 +9,8 @@ documents share reveal candidates, whose whole windows are then compared.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +28,7 @@ LENGTH = 20
 LONGEST_RUN = 3
 BORDERS, WINDOWS = 0, 1
 NONE = np.uint64((1 << 64) - 1)
+WORD = re.compile(r"([^ \t-\r]+)")
 
 
 def merge(symbols: np.ndarray, sizes: np.ndarray, joined: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -127,8 +130,25 @@ def repeated_words(text: Words, keys: np.ndarray, earlier: np.ndarray, n: int) -
     return np.cumsum(marks)[:-1] > 0
 
 
-def kept_texts(path: str, text: Words, removed: np.ndarray) -> pa.Table:
-    """Every document of a block with n_words, n_removed and ``kept``, its other words joined by blanks."""
+def cut_text(text: str, stay: np.ndarray) -> str:
+    """The text with the words that stay and the space between them as it was.
+
+    Where words are gone, a line break before or behind them stays, with the indentation behind it.
+    """
+    parts = WORD.split(text)
+    space, found = parts[::2], parts[1::2]
+    out, last = [], -1
+    for at in np.flatnonzero(stay).tolist():
+        before, behind = space[last + 1], space[at]
+        if out and at > last + 1:
+            behind = "\n" * (before.count("\n") - behind.count("\n")) + behind if "\n" in behind else before
+        out += [behind if out else space[0], found[at]]
+        last = at
+    return "".join([*out, space[-1]]) if out else ""
+
+
+def kept_texts(path: str, text: Words, removed: np.ndarray, layout: bool) -> pa.Table:
+    """Every document of a block with n_words, n_removed and ``kept``: its other words, joined by blanks or laid out as before."""
     files, name = pyarrow.fs.FileSystem.from_uri(path)
     done, docs = 0, pq.read_table(name, filesystem=files, columns=["doc", "text"])
     kept = []
@@ -138,14 +158,18 @@ def kept_texts(path: str, text: Words, removed: np.ndarray) -> pa.Table:
         bounds = text.starts[done:done + len(batch) + 1]
         stay = ~removed[bounds[0]:bounds[-1]]
         offsets = np.concatenate([[0], np.cumsum(stay)])[bounds - bounds[0]]
-        kept.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat.filter(pa.array(stay))), " "))
+        if layout:
+            parts = np.split(stay, (bounds - bounds[0])[1:-1])
+            kept.append(pa.array([t or "" if s.all() else cut_text(t, s) for t, s in zip(batch.column(0).to_pylist(), parts)], pa.string()))
+        else:
+            kept.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat.filter(pa.array(stay))), " "))
         done += len(batch)
     n_removed = np.diff(np.concatenate([[0], np.cumsum(removed)])[text.starts])
     return pa.table({"doc": docs["doc"], "text": docs["text"], "n_words": pa.array(np.diff(text.starts), pa.int64()),
                      "n_removed": pa.array(n_removed, pa.int64()), "kept": pa.chunked_array(kept, pa.string())})
 
 
-def remove_repeats(docs: DataFrame, n: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, n: int = LENGTH, layout: bool = False) -> DataFrame:
     """``docs`` with n_words, n_removed and ``kept``: the text without words of earlier passages.
 
     A word goes if it lies in n consecutive words that also start earlier: in a document with
@@ -153,6 +177,8 @@ def remove_repeats(docs: DataFrame, n: int = LENGTH) -> DataFrame:
     ids come last; rows that share an id are not earlier than one another. A null text has no
     words and keeps ''; shorter texts than n words stay whole. Input columns n_words,
     n_removed and kept are replaced. An empty table gives an empty result.
+
+    The words of ``kept`` are joined by blanks; with ``layout`` they keep their lines and indentation.
     """
     docs = docs.drop("n_words", "n_removed", "kept")
     staged_docs = blocks.stage_blocks(docs, "substring-blocks")
@@ -182,7 +208,7 @@ def remove_repeats(docs: DataFrame, n: int = LENGTH) -> DataFrame:
         path = rows["block"][0].as_py()
         text = blocks.read_block(path)
         keys, _ = candidates(text, rows, n)
-        return kept_texts(path, text, repeated_words(text, keys, blocks.answers_of(rows, WINDOWS, "bool"), n))
+        return kept_texts(path, text, repeated_words(text, keys, blocks.answers_of(rows, WINDOWS, "bool"), n), layout)
 
     doc = F.struct(*[c for c in docs.columns if c != "text"])
     schema = docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text")).schema
