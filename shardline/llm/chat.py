@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardline.llm.lengths import load_encoding
+from shardline.llm.lengths import encode, load_encoding
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNT = "assistant"
@@ -71,12 +71,12 @@ class Pack:
                 sees[-1]["end"] = own["end"]
             else:
                 sees.append(own)
-        start, encode = len(tokens), self.encoding.encode_ordinary
-        tokens += [self.special, *encode(escape(role).replace("\n", " ") + "\n")]
+        start = len(tokens)
+        tokens += [self.special, *encode(self.encoding, escape(role).replace("\n", " ") + "\n")]
         learn = len(tokens)
-        tokens += encode(escape(text))
+        tokens += encode(self.encoding, escape(text))
         learnt = {"start": learn, "end": len(tokens) if role == LEARNT else learn}
-        tokens += [self.special + 1, *encode("\n")]
+        tokens += [self.special + 1, *encode(self.encoding, "\n")]
         first = sum(i["end"] - i["start"] for i in sees)
         self.row["positions"] += range(first, first + len(tokens) - start)
         self.path.append(((role, text), len(turns)))
@@ -89,7 +89,7 @@ def pack_sorted(batches: Iterator[pa.RecordBatch], ranks_file: str | None) -> It
     for batch in batches:
         for conv_id, turns in zip(batch.column("conv_id").to_pylist(), batch.column("turns").to_pylist()):
             pack.add(conv_id, [(t["role"], t["text"]) for t in turns])
-            if len(pack.row["tokens"]) >= PACK:
+            if max(len(pack.row["tokens"]), len(pack.row["conversations"])) >= PACK:
                 yield from pa.Table.from_pylist([pack.row], PACKS).to_batches()
                 pack = Pack(encoding)
     if pack.row["turns"]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from shardline.sources.tables import read_table
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How texts are split before byte pairs are merged; it belongs to the vocabulary."""
 
+LONGEST_BLANKS = 100_000
+"""White space in a row that the splitter takes at once; runs of a million exhaust its stack."""
+
 BLOCK = 1024
 """Lengths are summed in blocks of this many, so no window spans them all."""
 
@@ -29,12 +33,20 @@ def load_encoding(ranks_file: str | None = None):
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(encoding, text: str) -> list[int]:
+    """Ids of a text. White space in a row is encoded in parts of LONGEST_BLANKS characters."""
+    if len(text) < LONGEST_BLANKS:
+        return encoding.encode_ordinary(text)
+    parts = re.split(rf"(\s{{{LONGEST_BLANKS}}})", text)
+    return [i for part in parts for i in encoding.encode_ordinary(part)]
+
+
 def encoded_lengths(texts: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """One column ``n_tokens`` (bigint): the encoded length of every row's whole text, 0 for null."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks_file)
         for batch in batches:
-            sizes = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(0)]
+            sizes = [len(encode(encoding, t.as_py() or "")) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["n_tokens"])
     return texts.select("text").mapInArrow(count, "n_tokens bigint")
 

@@ -63,3 +63,8 @@ def test_histogram_answers_every_limit(spark, prose):
         assert r.truncated_tokens == sum(min(s, r.n_tokens) for s in sizes)
         assert r.share_below == pytest.approx(1 - len(longer) / len(sizes))
     assert lengths.length_histogram(spark.createDataFrame([], "n_tokens long")).count() == 0
+
+
+def test_long_runs_of_white_space_are_encoded(spark):
+    texts = spark.createDataFrame([(" " * 2_000_000 + "x",), ("\n \t" * 500_000,)], "text string")
+    assert [r.n_tokens for r in lengths.encoded_lengths(texts).collect()] == [2_000_001, 1_500_000]
