@@ -77,18 +77,3 @@ def concat_features(df: DataFrame, checkpoint: DataFrame, m: int, roles: Roles =
     nums = df.select(roles.index, F.array(*[F.col(c).cast("double") for c in roles.numerics]).alias("num"))
     return (nums.join(cats, roles.index).join(sets, roles.index)
             .select(roles.index, F.concat("cat_vec", "vector", "num").alias("features")))
-
-
-def lookup_rows(df: DataFrame, checkpoint: DataFrame, m: int, roles: Roles = DEFAULT_ROLES,
-                settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """idx, slot, vector: the table rows the network reads for each example, by join.
-
-    Slots 0..5 are the categorical rows in declared order (null or missing ids
-    use the last row); the next ``set_length`` slots are the rows of the padded
-    item-set ids (ids outside 0..M use row M).
-    """
-    cats = embed_categoricals(df, checkpoint, roles).select(
-        roles.index, F.col("position").alias("slot"), F.col("vector").cast("array<double>").alias("vector"))
-    sets = item_set_rows(df, checkpoint, m, roles, settings).select(
-        roles.index, (F.col("pos") + F.lit(len(roles.categoricals))).alias("slot"), "vector")
-    return cats.unionByName(sets)

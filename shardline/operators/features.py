@@ -187,17 +187,26 @@ def apply_index(values: DataFrame, index: DataFrame, features: tuple[str, ...] =
         *[F.max(F.when(F.col("feature") == f, F.col("_ix"))).alias(f + suffix) for f in features])
 
 
+def feature_ranges(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS, features: tuple[str, ...] = RAW_FEATURES) -> DataFrame:
+    """feature, lo, hi: the range of each feature's non-null values over the train users."""
+    long = long_values(raw, features, cast="double")
+    is_train = user_split("user_id", settings) == settings.split_names[0]
+    return (long.where(is_train & F.col("value").isNotNull()).groupBy("feature")
+            .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
+
+
+def scaled_value(value: Column, lo: Column, hi: Column) -> Column:
+    """``value`` scaled to its range; 0.5 where the range is a single value, null where one of the three is null."""
+    return F.when(value.isNotNull() & (hi == lo), F.lit(0.5)).otherwise((value - lo) / F.nullif(hi - lo, F.lit(0.0)))
+
+
 def minmax_scale(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS,
                  features: tuple[str, ...] = RAW_FEATURES) -> DataFrame:
     """user_id, feature, value, scaled by the train range; a constant feature scales to 0.5."""
     long = long_values(raw, features, cast="double")
-    is_train = user_split("user_id", settings) == settings.split_names[0]
-    bounds = (long.where(is_train & F.col("value").isNotNull()).groupBy("feature")
-              .agg(F.min("value").alias("lo"), F.max("value").alias("hi")))
-    scaled = (F.when(F.col("value").isNull(), F.lit(None).cast("double"))
-              .when(F.col("hi") == F.col("lo"), F.lit(0.5))
-              .otherwise((F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo"))))
-    return long.join(F.broadcast(bounds), "feature", "left").select("user_id", "feature", "value", scaled.alias("scaled"))
+    scaled = scaled_value(F.col("value"), F.col("lo"), F.col("hi"))
+    return (long.join(F.broadcast(feature_ranges(raw, settings, features)), "feature", "left")
+            .select("user_id", "feature", "value", scaled.alias("scaled")))
 
 
 def item_sets(apps: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -220,12 +229,11 @@ def item_sets(apps: DataFrame, dictionary: DataFrame) -> DataFrame:
 def top_items(apps: DataFrame, merchants: DataFrame, k: int = 10000) -> DataFrame:
     """merchant_id, merchant_idx, applications: the k merchants with the most applications.
 
-    The ranking runs over one row per merchant (a table bounded by the merchant
-    count), after a partially aggregated count.
+    Merchants are counted and cut to ``k`` before they are numbered, so only ``k`` rows meet in one task.
     """
     known = merchants.select("merchant_id").distinct()
     counts = (apps.select("merchant_id", "application_id").distinct().join(known, "merchant_id")
               .groupBy("merchant_id").agg(F.count(F.lit(1)).alias("applications")))
-    w = Window.orderBy(F.desc("applications"), F.asc("merchant_id"))
-    return (counts.withColumn("merchant_idx", (F.row_number().over(w) - 1).cast("bigint"))
-            .where(F.col("merchant_idx") < k).select("merchant_id", "merchant_idx", "applications"))
+    order = [F.desc("applications"), F.asc("merchant_id")]
+    return (counts.orderBy(*order).limit(k).withColumn("merchant_idx", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+            .select("merchant_id", "merchant_idx", "applications"))

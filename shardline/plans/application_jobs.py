@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.operators import features, ingest, quality, validation
+from shardline.functions.time import utc_month
+from shardline.operators import (application_examples, deliveries, dictionary, encoders, features, ingest, model, quality,
+                                 validation)
 from shardline.plans import merges
 from shardline.schema import DEFAULT_ROLES as R
 from shardline.session import work_folder
@@ -19,6 +21,7 @@ TARGET_COLUMNS = ("application_id", "user_id", "merchant_id", "started_at")
 HISTORY_COLUMNS = TARGET_COLUMNS + ("amount_requested", "downpayment_amount", "loan_amount", "term_months",
                                     "stated_annual_income", "fico_score")
 LAST_COLUMNS = TARGET_COLUMNS + ("product_type", "email", "billing_city", "billing_region")
+ALL_COLUMNS = tuple(dict.fromkeys(HISTORY_COLUMNS + LAST_COLUMNS))
 EVENT_COLUMNS = ("event_id", "application_id", "event_type")
 
 
@@ -129,7 +132,7 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     are indexed by train frequency (unknown last); the set and label use the item
     dictionary; idx is the user id.
     """
-    apps = _apps(spark, folder, tuple(dict.fromkeys(HISTORY_COLUMNS + LAST_COLUMNS)))
+    apps = _apps(spark, folder, ALL_COLUMNS)
     raw = features.history_features(apps, _events(spark, folder), _t(spark, folder, "borrowers"))
     scaled = (features.minmax_scale(raw).groupBy("user_id")
               .agg(*[F.max(F.when(F.col("feature") == f, F.col("scaled"))).alias(f + "_vector_minmax")
@@ -144,6 +147,61 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("user_id", "idx").select(*R.columns))
 
 
+def _examples(spark: SparkSession, folder: str) -> DataFrame:
+    return application_examples.application_examples(
+        _apps(spark, folder, ALL_COLUMNS), _events(spark, folder, (*EVENT_COLUMNS, "event_at")),
+        _t(spark, folder, "borrowers"), _t(spark, folder, "merchants"), _t(spark, folder, "merchant_index"), _m(spark, folder))
+
+
+def examples_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    """One training example per application, from what had happened before it started."""
+    return _examples(spark, folder).drop("started_at")
+
+
+def encode_later_applications(spark: SparkSession, folder: str, cutoff: str = "2025-07-01T00:00:00Z", path: str | None = None) -> DataFrame:
+    """Model inputs of the applications from ``cutoff`` on, by indexes and ranges fitted on the time before and saved under ``path``."""
+    start, path = F.lit(cutoff).cast("timestamp"), path or work_folder(spark, "encoders")
+    past = _apps(spark, folder, ALL_COLUMNS).where(F.col("started_at") < start)
+    events = _events(spark, folder, (*EVENT_COLUMNS, "event_at")).where(F.col("event_at") < start)
+    profiles = _t(spark, folder, "borrowers").where(F.col("updated_at") < start)
+    encoders.save_encoders(features.history_features(past, events, profiles), features.last_values(past, _t(spark, folder, "merchants")), path)
+    return encoders.encode(spark, _examples(spark, folder).where(F.col("started_at") >= start).drop("started_at"), path).select(
+        "application_id", "user_id", "numerics", "categoricals", "merchant_set", "label")
+
+
+def vocabulary_growth(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """How each categorical's vocabulary grew with every month's deliveries.
+
+    The months up to the one before last are counted in one pass, the last as it would arrive: on its own.
+    """
+    path = path or work_folder(spark, "delivery-counts")
+    apps = _apps(spark, folder, (*LAST_COLUMNS, "ingested_at")).withColumn("month", utc_month(F.col("ingested_at")))
+    last = apps.agg(F.max("month")).first()[0]
+    for rows in (apps.where(F.col("month") < F.lit(last)), apps.where(F.col("month") == F.lit(last))):
+        values = application_examples.application_values(rows, _t(spark, folder, "merchants"))
+        deliveries.save_deliveries(deliveries.value_counts(values, features.LAST_FEATURES), path)
+    return deliveries.vocabulary_growth(deliveries.saved_counts(spark, path))
+
+
+def refresh_item_dictionary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Add newly popular merchants to the dictionary; write it and the network that fits it under ``out``."""
+    out, old, m = out or work_folder(spark, "refreshed"), _t(spark, folder, "merchant_index"), _m(spark, folder)
+    dictionary.refresh_dictionary(old, top_items(spark, folder), m).write.parquet(f"{out}/merchant_index")
+    refreshed = spark.read.parquet(f"{out}/merchant_index")
+    n = refreshed.count()
+    dictionary.grow_network(_t(spark, folder, "checkpoint"), m, n).write.parquet(f"{out}/checkpoint")
+    bad = [r.tensor for r in model.check_checkpoint(spark.read.parquet(f"{out}/checkpoint"), n).where(~F.col("ok")).collect()]
+    if bad:
+        raise model.CheckpointError(f"tensors of the refreshed network fail their shape checks: {bad}")
+    return refreshed
+
+
+def profiles_at_application(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application with the borrower profile that was valid when it started."""
+    return application_examples.profiles_at_application(
+        _apps(spark, folder, ("application_id", "user_id", "started_at")), _t(spark, folder, "borrowers"))
+
+
 def merge_loan_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Fold all loan events into a fresh loan-state table and read it back."""
     table = merges.merge_loan_events(spark, read_table(spark, folder, "loan_events"), root or work_folder(spark, "loan-state"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardline.functions.arrays import argmax
-from shardline.operators import embedding, metrics, model, scoring, stats
+from shardline.operators import embedding, layers, metrics, model, scoring, stats
 from shardline.operators.splitting import with_split
 from shardline.plans import common
 from shardline.schema import DEFAULT_ROLES as R
@@ -149,46 +149,7 @@ def export_predictions(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def score_examples_by_joins(spark: SparkSession, folder: str, limit_bytes: int = model.DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Scores computed with embedding lookups as joins, for models too large to broadcast whole.
-
-    Each example's 6 categorical rows and 10 padded set rows are looked up by
-    joins against the parameter table (16 rows per example, folded into one
-    list); only the dense layers are broadcast to the map stage that pools the
-    set rows and runs the network.
-    """
-    m = common.items(spark, folder)
-    v = common.valid(spark, folder)
-    ck = checkpoint(spark, folder)
-    rows = embedding.lookup_rows(v, ck, m, R, S)
-    feats = (rows.groupBy("idx").agg(F.sort_array(F.collect_list(F.struct("slot", "vector"))).alias("_v"))
-             .join(v.select("idx", "label", F.array(*[F.col(c).cast("double") for c in R.numerics]).alias("num")), "idx")
-             .select("idx", "label", F.flatten(F.transform("_v", lambda x: x["vector"])).cast("array<double>").alias("looked_up"),
-                     "num"))
-    dense = model.load_tensors(ck, list(model.DENSE), limit_bytes)
-    dense_bc = spark.sparkContext.broadcast(tuple(a.reshape(-1) if t.endswith("bias") else a for t, a in ((t, dense[t]) for t in model.DENSE)))
-    widths = list(R.categorical_widths)
-    set_w, set_n = R.item_set_widths[0], S.set_length
-
-    def run(it):
-        import numpy as np
-        import pyarrow as pa
-        w0, b0, w1, b1 = dense_bc.value
-        cat_w = sum(widths)
-        for rb in it:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            vals = np.asarray(rb.column(2).flatten().to_numpy(zero_copy_only=False)).reshape(n, cat_w + set_w * set_n)
-            num = np.asarray(rb.column(3).flatten().to_numpy(zero_copy_only=False)).reshape(n, -1)
-            x = np.hstack([vals[:, :cat_w], vals[:, cat_w:].reshape(n, set_n, set_w).sum(axis=1), num])
-            z = np.maximum(x @ w0.T + b0, 0.0) @ w1.T + b1
-            lp = scoring.log_softmax(z)
-            label = np.asarray(rb.column(1).fill_null(-1).to_numpy(zero_copy_only=False), dtype=np.int64)
-            ok = (label >= 0) & (label < z.shape[1])
-            pred = np.argmax(z, axis=1)
-            llp = np.where(ok, lp[np.arange(n), np.where(ok, label, 0)], np.nan)
-            yield pa.RecordBatch.from_arrays([rb.column(0), rb.column(1), pa.array(pred.astype(np.int64)),
-                                              pa.array(llp, mask=~ok)], ["idx", "label", "prediction", "label_logp"])
-
-    schema = "idx bigint, label bigint, prediction bigint, label_logp double"
-    return feats.mapInArrow(run, schema)
+    """Scores for models too large to broadcast: tables are looked up by joins, and the item layer is applied in ranges."""
+    scored = layers.score(common.valid(spark, folder), checkpoint(spark, folder), layers.default_architecture(R), common.items(spark, folder),
+                          settings=S, limit_bytes=limit_bytes, joined=True)
+    return scored.select("idx", "label", "prediction", "label_logp")

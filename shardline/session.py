@@ -55,11 +55,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a commit marker or a pointer) through Hadoop's file system."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    """Write a small text file (a commit marker or a pointer) through Hadoop's file system.
+
+    The text is written beside the file and then takes its place in one step, so a write that
+    is interrupted leaves the earlier text as it was.
+    """
+    hadoop, gateway = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+    new, old = hadoop.Path(f"{path}.{uuid.uuid4().hex[:12]}.tmp"), hadoop.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = old.getFileSystem(conf).create(new, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(old.getFileSystem(conf).getUri(), conf)
+    files.rename(files.makeQualified(new), files.makeQualified(old), how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

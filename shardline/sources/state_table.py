@@ -24,9 +24,12 @@ class StateTable:
 
     def _pointer(self) -> dict | None:
         raw = read_text(self.spark, f"{self.root}/_latest")
-        if raw is None and path_exists(self.spark, f"{self.root}/v=0"):
-            raise RuntimeError(f"{self.root} has versions but no pointer to the latest; starting anew would lose them")
-        return json.loads(raw) if raw else None
+        if raw is None and not path_exists(self.spark, f"{self.root}/v=0"):
+            return None
+        try:
+            return json.loads(raw or "")
+        except ValueError as exc:
+            raise RuntimeError(f"{self.root} has versions but no readable pointer to the latest; starting anew would lose them") from exc
 
     @property
     def version(self) -> int:

@@ -23,6 +23,18 @@ def test_state_survives_commits_on_any_path(spark, tmp_path):
         StateTable(spark, f"{tmp_path}/plain").version
 
 
+def test_interrupted_pointers_lose_nothing(spark, tmp_path):
+    table = StateTable(spark, str(tmp_path))
+    table.commit({"rows": spark.range(4)}, batch=3)
+    (tmp_path / "_latest.0.tmp").write_text('{"ver')  # what a write that stopped halfway leaves behind
+    assert table.read().count() == 4 and table.applied_batch == 3
+    table.commit({"rows": spark.range(5)}, batch=4)
+    assert table.read().count() == 5 and table.applied_batch == 4
+    (tmp_path / "_latest").write_text("")
+    with pytest.raises(RuntimeError):
+        table.commit({"rows": spark.range(1)}, batch=5)
+
+
 def test_epochs_without_a_sampled_step_stay(spark):
     log = spark.createDataFrame([("r", 0, 0, "train", 1.0, 0.5), ("r", 1, 7, "train", 2.0, 0.0)], "run_id string, epoch int, step int, split string, loss double, accuracy double")
     assert {(r.epoch, r.sampled_steps, r.loss) for r in sampled_summary(log).collect()} == {(0, 1, 1.0), (1, 0, None)}
