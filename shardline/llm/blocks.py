@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardline.llm.files import locate
 from shardline.llm.text import staged
 from shardline.session import work_folder
 
@@ -68,7 +68,7 @@ def hash_texts(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
 
 
 def read_block(path: str, lower: bool = False) -> Words:
-    files, name = pyarrow.fs.FileSystem.from_uri(path)
+    files, name = locate(path)
     docs = pq.read_table(name, filesystem=files, columns=["doc_id", "text"])
     hashes, counts = [], []
     for batch in docs.select(["text"]).to_batches(max_chunksize=1000):

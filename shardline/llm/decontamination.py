@@ -15,9 +15,6 @@ from shardline.sources.tables import read_table
 
 WINDOW = 13
 
-BROADCAST_BYTES = 32 << 20
-"""Window tables up to this size go to every executor at once; larger ones in several parts."""
-
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 BETWEEN = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"
 """Words are runs of ASCII digits and letters and of anything beyond ASCII."""
@@ -48,21 +45,21 @@ def benchmark_windows(benchmark: DataFrame, n: int = WINDOW) -> DataFrame:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW) -> DataFrame:
     """Per document text with any hit: doc_id, ``text_hash``, hit positions (0-based words) and items.
 
-    The whole text is scanned. Rows repeating both id and text share one result row.
+    The whole text is scanned once, for words that are some window's longest; their surroundings
+    are then compared with the windows. Spark knows the sizes of both staged tables and sends
+    them to every executor only if they are small. Rows repeating both id and text share one
+    result row.
     """
     windows = staged(benchmark_windows(benchmark, n), "benchmark-windows")
-    size = windows.agg(F.sum(F.octet_length(F.array_join("words", " ")) + 16 * F.size("words"))).first()[0] or 0
-    parts = 1 + size // BROADCAST_BYTES
-    scanned = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normal_words("text").alias("_words"))
-               .select("*", F.posexplode("_words").alias("at", "word")))
-    found = None
-    for part in range(parts):
-        own = windows.where(F.pmod(F.xxhash64("anchor"), F.lit(parts)) == part) if parts > 1 else windows
-        start = F.col("at") - F.col("offset")
-        same = F.when(start >= 0, F.slice("_words", F.greatest(start, F.lit(0)) + 1, F.size("words")) == F.col("words"))
-        hits = (scanned.join(F.broadcast(own), (F.col("word") == F.col("anchor")) & same)
-                .select("doc_id", "text_hash", start.alias("start"), F.size("words").alias("length"), "items"))
-        found = hits if found is None else found.unionByName(hits)
+    anchors = staged(windows.select("anchor").distinct(), "benchmark-anchors")
+    first = F.greatest(F.col("at") - n, F.lit(0))
+    found = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), normal_words("text").alias("_words"))
+             .select("*", F.posexplode("_words").alias("at", "word")).join(anchors, F.col("word") == F.col("anchor"), "left_semi")
+             .select("doc_id", "text_hash", "word", "at", first.alias("first"), F.slice("_words", first + 1, 2 * n).alias("near")))
+    start = F.col("at") - F.col("offset")
+    same = F.when(start >= 0, F.slice("near", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.size("words")) == F.col("words"))
+    found = (found.join(windows, (F.col("word") == F.col("anchor")) & same)
+             .select("doc_id", "text_hash", start.alias("start"), F.size("words").alias("length"), "items"))
     spans = F.transform(F.collect_set(F.struct("start", "length")), lambda s: F.sequence(s.start, s.start + s.length - 1))
     return found.groupBy("doc_id", "text_hash").agg(
         F.array_distinct(F.flatten(spans)).alias("positions"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))

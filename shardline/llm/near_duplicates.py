@@ -132,13 +132,17 @@ def compare(rows: pa.Table, similar: float) -> pa.Table:
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of (a, b) edges: every id with the smallest id in reach, as (id, class_id).
 
-    Each round renames every id to its smallest neighbour and drops edges that closed up.
+    Each round renames every id to the first of its neighbours and itself in an order shuffled
+    anew, and drops edges that closed up. The shuffling leaves a fraction of the ids in every
+    round, so even a chain of n ids takes some log(n) rounds.
     """
-    names = None
-    edges = staged(edges.where("a <> b").distinct(), "near-edges")
+    names, edges, turn = None, staged(edges.where("a <> b").distinct(), "near-edges"), 0
     while edges.limit(1).count():
+        turn += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        renamed = staged(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("old"), F.least("a", "b").alias("new")), "near-names")
+        place = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("place"), F.col(c).alias("id"))
+        renamed = staged(both.groupBy("a").agg(F.min(place("b")).alias("first"))
+                         .select(F.col("a").alias("old"), F.least(F.col("first"), place("a")).getField("id").alias("new")), "near-names")
         if names is None:
             names = renamed.select(F.col("old").alias("id"), F.col("new").alias("class_id"))
         else:
@@ -147,7 +151,10 @@ def components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = edges.join(renamed, F.col(end) == F.col("old")).withColumn(end, F.col("new")).drop("old", "new")
         edges = staged(edges.where("a <> b").distinct(), "near-edges")
-    return names if names is not None else edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
+    if names is None:
+        return edges.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
+    smallest = names.groupBy("class_id").agg(F.min("id").alias("smallest"))
+    return names.join(smallest, "class_id").select("id", F.col("smallest").alias("class_id"))
 
 
 def near_classes(docs: DataFrame, similar: float = SIMILAR, recall: float = RECALL) -> DataFrame:

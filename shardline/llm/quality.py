@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from shardline.llm.text import staged, words
 from shardline.sources.tables import read_table
 
-AT = (1 << 24) - 1
-"""A 3-word window is one bigint: 39 bits of its hash, then its place in the text."""
-
 MEASURES = {
     "n_words": "size(_words)",
     "word_chars": "length(array_join(_words, ''))",
@@ -27,13 +24,14 @@ MEASURES = {
     "n_lines": "size(_lines)",
     "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
     "n_distinct_words": "size(array_distinct(_words))",
-    "n_repeat_words": f"""size(array_distinct(flatten(transform(
-        filter(filter(sequence(0, size(_grams)), k -> get(_grams, k + 1) - get(_grams, k) <= {AT}),
-               k -> slice(_words, int(get(_grams, k) & {AT}) + 1, 3) = slice(_words, int(get(_grams, k + 1) & {AT}) + 1, 3)),
-        k -> flatten(transform(array(get(_grams, k) & {AT}, get(_grams, k + 1) & {AT}), at -> array(at, at + 1, at + 2)))))))""",
+    "n_repeat_words": """size(array_distinct(flatten(transform(
+        filter(filter(sequence(0, size(_grams)), k -> get(_grams, k + 1) - get(_grams, k) <= _at),
+               k -> slice(_words, int(get(_grams, k) & _at) + 1, 3) = slice(_words, int(get(_grams, k + 1) & _at) + 1, 3)),
+        k -> flatten(transform(array(get(_grams, k) & _at, get(_grams, k + 1) & _at), at -> array(at, at + 1, at + 2)))))))""",
 }
 """What the rules look at. ``_grams`` holds the 3-word windows in hash order: equal ones are
-neighbours, found by their hashes and then compared by their words."""
+neighbours, found by their hashes and then compared by their words. Each is one bigint: its
+hash, then its place in as many bits as the text needs (``_at`` has them set)."""
 
 RULES = {
     "length": ("n_words >= 100", "n_words < 30"),
@@ -53,8 +51,9 @@ def measure(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in MEASURES]).alias("_doc"),
                        F.coalesce("text", F.lit("")).alias("_text"), words("text").alias("_words"),
                        F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: x.rlike(r"[^ \t-\r]")).alias("_lines"))
+    rows = rows.withColumn("_at", F.expr("shiftleft(1L, length(bin(size(_words)))) - 1"))
     grams = F.expr(f"""sort_array(transform(if(size(_words) < 3, array(), sequence(0, size(_words) - 3)),
-        i -> (xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)) & {(1 << 63) - 1 - AT}) | i))""")
+        i -> (xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)) & ({(1 << 63) - 1} - _at)) | i))""")
     return rows.withColumn("_grams", grams).select(
         "_doc.*", *[F.expr(e).cast("bigint").alias(name) for name, e in MEASURES.items()])
 

@@ -14,13 +14,13 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardline.llm import blocks
 from shardline.llm.blocks import STEP, Words, mixed, window_hashes
+from shardline.llm.files import locate
 from shardline.llm.text import staged
 from shardline.sources.tables import read_table
 
@@ -149,7 +149,7 @@ def cut_text(text: str, stay: np.ndarray) -> str:
 
 def kept_texts(path: str, text: Words, removed: np.ndarray, layout: bool) -> pa.Table:
     """Every document of a block with n_words, n_removed and ``kept``: its other words, joined by blanks or laid out as before."""
-    files, name = pyarrow.fs.FileSystem.from_uri(path)
+    files, name = locate(path)
     done, docs = 0, pq.read_table(name, filesystem=files, columns=["doc", "text"])
     kept = []
     for batch in docs.select(["text"]).to_batches(max_chunksize=256):

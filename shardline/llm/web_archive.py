@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import datetime
 import gzip
 import hashlib
 import json
@@ -18,11 +19,11 @@ from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shardline.llm.files import locate
 from shardline.llm.text import staged
 from shardline.session import work_folder
 from shardline.sources.tables import read_table
@@ -33,6 +34,12 @@ BLOCK = 3000
 FILE_BYTES = 1 << 30
 """A task starts another archive once one has this size."""
 
+READ_BYTES = 8 << 20
+"""Neighbouring records are read together, up to this size."""
+
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+"""The profile that the format gives revisits of an equal payload."""
+
 CAPTURE = "key string, page_id bigint, file string, offset bigint, length bigint"
 DIRECTORY = "first_key string, last_key string, file string, offset bigint, length bigint"
 RECORD = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
@@ -48,36 +55,38 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host))}){parts.path}{'?' + parts.query if parts.query else ''}" if url else ""
 
 
-def record(page: dict) -> bytes:
-    """One gzipped WARC record; a revisit names the response and has no body."""
-    body = b"" if page["keeper"] is not None else page["payload"]
-    header = {"WARC-Type": "response" if page["keeper"] is None else "revisit", "WARC-Record-ID": f"<urn:page:{page['page_id']}>",
+def record(page: dict, date: str) -> bytes:
+    """One gzipped WARC record; a response holds an HTTP response, a revisit names the response and has no body."""
+    response = page["keeper"] is None
+    body = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n".encode() + page["payload"]
+            if response else b"")
+    header = {"WARC-Type": "response" if response else "revisit", "WARC-Record-ID": f"<urn:page:{page['page_id']}>", "WARC-Date": date,
               "WARC-Target-URI": " ".join((page["url"] or "").split()), "WARC-Payload-Digest": "sha1:" + base64.b32encode(hashlib.sha1(page["payload"]).digest()).decode(),
-              "X-Payload-Length": len(page["payload"]), "Content-Type": "text/html; charset=utf-8", "Content-Length": len(body)}
-    if page["keeper"] is not None:
-        header["WARC-Refers-To"] = f"<urn:page:{page['keeper']}>"
+              "X-Payload-Length": len(page["payload"]), "Content-Type": "application/http; msgtype=response", "Content-Length": len(body)}
+    if not response:
+        header |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{page['keeper']}>"}
     lines = "".join(f"{name}: {value}\r\n" for name, value in header.items())
     return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + body + b"\r\n\r\n", 5, mtime=0)
 
 
 def parse(member: bytes) -> dict:
-    head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
+    head, _, rest = member.partition(b"\r\n\r\n")
     header = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     number = lambda name: None if header.get(name, "None").strip("<>").endswith("None") else int(header[name].strip("<>").rpartition(":")[2])
-    return {"page_id": number("WARC-Record-ID"), "url": header["WARC-Target-URI"], "payload": rest[:int(header["Content-Length"])],
+    return {"page_id": number("WARC-Record-ID"), "url": header["WARC-Target-URI"], "payload": rest[:int(header["Content-Length"])].partition(b"\r\n\r\n")[2],
             "payload_bytes": int(header["X-Payload-Length"]), "payload_digest": header["WARC-Payload-Digest"].removeprefix("sha1:"),
             "record_type": header["WARC-Type"], "refers_to": number("WARC-Refers-To")}
 
 
 def new_file(folder: str, kind: str):
     """A file of this task alone: a repeated task writes another, and only the finished one's rows are used."""
-    files, name = pyarrow.fs.FileSystem.from_uri(folder)
+    files, name = locate(folder)
     files.create_dir(name)
     own = f"{kind}-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}"
     return f"{folder}/{own}", files.open_output_stream(f"{name}/{own}")
 
 
-def write_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def write_records(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     path, out = None, None
     for batch in batches:
         rows = []
@@ -87,7 +96,7 @@ def write_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
                 if out is not None:
                     out.close()
                 path, out = new_file(folder, "archive")
-            member, at = record(page), out.tell()
+            member, at = record(page, date), out.tell()
             out.write(member)
             rows.append((url_key(page["url"]), page["page_id"], path, at, len(member)))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -118,54 +127,76 @@ def write_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*entries)], ["first_key", "last_key", "file", "offset", "length"])
 
 
-def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str, date: datetime.datetime | None = None) -> DataFrame:
     """Write (page_id, url, html) as archives and index in ``folder``; return the index's directory.
 
     Of pages with equal html, that with the largest page_id is stored; the others become
     revisits that refer to it. Null html is empty. Pages repeating that id are stored too.
-    ``folder`` must be on a file system that all executors share.
+    ``folder`` must be on a file system that all executors share. ``date`` is when the pages
+    were captured, by default now.
     """
+    captured = (date or datetime.datetime.now()).astimezone(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")).withColumn("sha1", F.sha1("payload"))
     shared = staged(rows.groupBy("sha1").agg(F.max("page_id").alias("largest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "archive-shared")
     keeper = F.when(~F.col("page_id").eqNullSafe(F.col("largest")), F.col("largest"))
     captures = staged(rows.join(shared, "sha1", "left").select("page_id", "url", "payload", keeper.alias("keeper"))
-                      .mapInArrow(lambda b: write_records(b, folder), CAPTURE), "archive-captures")
+                      .mapInArrow(lambda b: write_records(b, folder, captured), CAPTURE), "archive-captures")
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return staged(captures.repartitionByRange(tasks, "key", "page_id").sortWithinPartitions("key", "page_id")
                   .mapInArrow(lambda b: write_blocks(b, folder), DIRECTORY), "archive-directory")
 
 
-def read_range(open_files: dict, path: str, offset: int, length: int) -> bytes:
-    if path not in open_files:
-        files, name = pyarrow.fs.FileSystem.from_uri(path)
-        open_files[path] = files.open_input_file(name)
-    open_files[path].seek(offset)
-    return open_files[path].read(length)
-
-
-def read_captures(directory: DataFrame, urls: list[str] | None = None) -> DataFrame:
-    """Records through the index: all of them, or those of a few URLs.
-
-    For URLs, only blocks whose key range holds one of them are read, and searched by halving.
-    """
+def find_captures(directory: DataFrame, urls: list[str] | None) -> DataFrame:
+    """Where the captures lie, from the index: all, or those of some URLs, found by halving in the few blocks that may hold them."""
     wanted = None if urls is None else sorted({url_key(u) for u in urls})
     if wanted is not None:
         directory = directory.where(F.exists(F.array(*map(F.lit, wanted)), lambda k: k.between(F.col("first_key"), F.col("last_key"))) if wanted else F.lit(False))
-    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
-                        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files: dict = {}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (e for batch in batches for e in batch.to_pylist()):
-            block = [json.loads(line) for line in gzip.decompress(read_range(files, entry["file"], entry["offset"], entry["length"])).split(b"\n")]
+            files, name = locate(entry["file"])
+            with files.open_input_file(name) as index:
+                block = [json.loads(line) for line in gzip.decompress(index.read_at(entry["length"], entry["offset"])).split(b"\n")]
             if wanted is not None:
                 keys = [c[0] for c in block]
                 block = [c for k in wanted for c in block[bisect.bisect_left(keys, k):bisect.bisect_right(keys, k)]]
-            for start in range(0, len(block), 100):
-                found = [parse(read_range(files, *capture[2:])) for capture in block[start:start + 100]]
-                yield from pa.Table.from_pylist(found, schema).to_batches()
-    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by number: the directory is small, its records are not
-    return directory.repartition(tasks).mapInArrow(read, RECORD)
+            if block:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in list(zip(*block))[2:]], ["file", "offset", "length"])
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # by number: the directory is small, its blocks are not
+    return directory.repartition(tasks).mapInArrow(find, "file string, offset bigint, length bigint")
+
+
+def read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read sorted captures, going through each archive once; neighbours are read together."""
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
+                        ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
+    path, archive, run = None, None, []
+
+    def records() -> Iterator[pa.RecordBatch]:
+        data, start = archive.read_at(run[-1][0] + run[-1][1] - run[0][0], run[0][0]), run[0][0]
+        found = [parse(gzip.decompress(data[at - start:at - start + n])) for at, n in run]
+        yield from pa.Table.from_pylist(found, schema).to_batches()
+    for batch in batches:
+        for file, offset, length in zip(*(column.to_pylist() for column in batch.columns)):
+            if run and (file != path or offset != sum(run[-1]) or offset + length - run[0][0] > READ_BYTES):
+                yield from records()
+                run = []
+            if file != path:
+                if archive:
+                    archive.close()
+                files, name = locate(file)
+                path, archive = file, files.open_input_file(name)
+            run.append((offset, length))
+    if run:
+        yield from records()
+        archive.close()
+
+
+def read_captures(directory: DataFrame, urls: list[str] | None = None) -> DataFrame:
+    """Records through the index: all of them, or those of a few URLs. Archives are read in their own order."""
+    tasks = int(directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (find_captures(directory, urls).repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+            .mapInArrow(read_records, RECORD))
 
 
 def archive_report(spark, folder: str) -> DataFrame:

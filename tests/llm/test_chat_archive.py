@@ -1,7 +1,8 @@
 import base64
+import gzip
 import hashlib
 
-from shardline.llm import chat, web_archive
+from shardline.llm import chat, files, web_archive
 
 
 def test_conversations_survive_packing(spark, prose, monkeypatch):
@@ -46,6 +47,13 @@ def test_archives_read_back(spark, tmp_path, monkeypatch):
         assert (r.payload_bytes, r.payload_digest) == (len(body), base64.b32encode(hashlib.sha1(body).digest()).decode())
         assert (r.record_type, r.refers_to) == (("response", None) if i == keeper else ("revisit", keeper))
         assert bytes(r.payload) == (body if i == keeper else b"")
+    for path in (tmp_path / "archive").glob("archive-*"):
+        for text in gzip.decompress(path.read_bytes()).split(b"WARC/1.1\r\n")[1:]:
+            head, _, body = text.partition(b"\r\n\r\n")
+            header = dict(line.split(": ", 1) for line in head.decode().split("\r\n"))
+            assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= set(header)
+            assert len(body) == int(header["Content-Length"]) + 4
+            assert body.startswith(b"HTTP/1.1 200 OK\r\n") if header["WARC-Type"] == "response" else "WARC-Profile" in header
     found = web_archive.read_captures(directory, ["http://a.example/", "http://gone.example/"]).collect()
     assert {r.page_id for r in found} == {100, None}
 
@@ -54,3 +62,10 @@ def test_empty_tables(spark, tmp_path):
     assert chat.format_report(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert web_archive.read_captures(web_archive.archive_pages(none, f"file://{tmp_path}/none")).count() == 0
+
+
+def test_paths_that_only_spark_knows(tmp_path):
+    assert files.locate(f"file://{tmp_path}/a")[1] == f"{tmp_path}/a"
+    assert files.locate("dbfs:/x/y")[1] == "/dbfs/x/y"
+    bucket, name = files.locate("s3a://bucket/x/y?region=eu-west-1")
+    assert (bucket.type_name, name) == ("s3", "bucket/x/y")

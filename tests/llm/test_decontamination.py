@@ -30,13 +30,15 @@ def cases(prose):
     return items, [(i, t, "clash") for i, t in enumerate(texts)] + [(5, "short ONE é", "clash"), (None, items[2][1], None)]
 
 
-def test_hits_match_a_plain_search(spark, prose, monkeypatch):
+def test_hits_match_a_plain_search(spark, prose):
     items, rows = cases(prose)
     docs, bench = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
     known = [(i, t) for i, t in items if i is not None]
-    for limit in (dc.BROADCAST_BYTES, 2000):  # the second sends the windows in several parts
-        monkeypatch.setattr(dc, "BROADCAST_BYTES", limit)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in (broadcast, "-1"):  # the second joins as if the benchmark were too large to send around
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         got = dc.contamination(docs, bench).collect()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
         assert len(got) == len(rows)
         for r in got:
             n_words, n_hit, found = by_hand(r.text, known)

@@ -52,5 +52,13 @@ def test_components_of_chains(spark):
     assert got == {i: 0 for i in range(31)} | {100: 100, 150: 100, 200: 100}
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds, staged = [], nd.staged
+    monkeypatch.setattr(nd, "staged", lambda rows, name: rounds.append(name) or staged(rows, name))
+    chain = spark.range(1000).selectExpr("id as a", "id + 1 as b").coalesce(1)
+    assert {tuple(r) for r in nd.components(chain).collect()} == {(i, 0) for i in range(1001)}
+    assert rounds.count("near-names") <= 20
+
+
 def test_empty_table(spark):
     assert nd.near_classes(spark.createDataFrame([], SCHEMA)).count() == 0
