@@ -98,10 +98,12 @@ def latest_profiles(borrowers: DataFrame) -> DataFrame:
     return borrowers.groupBy("user_id").agg(p.alias("_p")).select("user_id", *[F.col("_p." + c).alias(c) for c in rest])
 
 
-def history_features(apps: DataFrame, events: DataFrame, borrowers: DataFrame) -> DataFrame:
-    """The 13 raw history features per user with history (nulls ignored; empty means are null)."""
-    tgt = targets(apps)
-    h = with_captured(history(apps, tgt), events)
+def history_features(apps: DataFrame | None, events: DataFrame, borrowers: DataFrame, past: DataFrame | None = None) -> DataFrame:
+    """The 13 raw history features per user with history (nulls ignored; empty means are null).
+
+    ``past`` is ``history(apps)`` where a caller has it already; so it is for the functions below.
+    """
+    h = with_captured(history(apps) if past is None else past, events)
     amount = F.col("amount_requested").cast("double")
     fico = F.col("fico_score")
     agg = h.groupBy("user_id", "target_at").agg(
@@ -127,9 +129,9 @@ def history_features(apps: DataFrame, events: DataFrame, borrowers: DataFrame) -
                     F.datediff(tdate, utc_date(F.col("_last_at"))).cast("int").alias("time_since_last_app_days")))
 
 
-def last_values(apps: DataFrame, merchants: DataFrame) -> DataFrame:
+def last_values(apps: DataFrame | None, merchants: DataFrame, past: DataFrame | None = None) -> DataFrame:
     """The six cleaned categorical values of each user's last history application."""
-    h = history(apps)
+    h = history(apps) if past is None else past
     cols = ["merchant_id", "product_type", "email", "billing_city", "billing_region"]
     last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("started_at", "application_id"))
     lv = h.groupBy("user_id").agg(last.alias("_l")).select("user_id", *[F.col("_l." + c).alias(c) for c in cols])
@@ -209,11 +211,13 @@ def minmax_scale(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS,
             .select("user_id", "feature", "value", scaled.alias("scaled")))
 
 
-def item_sets(apps: DataFrame, dictionary: DataFrame) -> DataFrame:
+def item_sets(apps: DataFrame | None, dictionary: DataFrame, past: DataFrame | None = None) -> DataFrame:
     """user_id, merchant_set: distinct known items of the year before the target, most recent first."""
-    tgt = targets(apps)
-    h = history(apps, tgt)
-    users = tgt.where("has_history").select("user_id")
+    if past is None:
+        tgt = targets(apps)
+        h, users = history(apps, tgt), tgt.where("has_history").select("user_id")
+    else:
+        h, users = past, past.select("user_id").distinct()
     d = dictionary.select("merchant_id", "merchant_idx").dropDuplicates(["merchant_id"])
     recent = (h.where(F.unix_micros("target_at") - F.unix_micros("started_at") <= F.lit(YEAR_MICROS))
               .join(d, "merchant_id")

@@ -130,18 +130,20 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
     Numerics are the raw history features scaled by the train range; categoricals
     are indexed by train frequency (unknown last); the set and label use the item
-    dictionary; idx is the user id.
+    dictionary; idx is the user id. Histories are written once, and every part is derived from them.
     """
-    apps = _apps(spark, folder, ALL_COLUMNS)
-    raw = features.history_features(apps, _events(spark, folder), _t(spark, folder, "borrowers"))
+    apps, path = _apps(spark, folder, ALL_COLUMNS), work_folder(spark, "histories")
+    features.history(apps).write.parquet(path)
+    past = spark.read.parquet(path)
+    raw = features.history_features(None, _events(spark, folder), _t(spark, folder, "borrowers"), past)
     scaled = (features.minmax_scale(raw).groupBy("user_id")
               .agg(*[F.max(F.when(F.col("feature") == f, F.col("scaled"))).alias(f + "_vector_minmax")
                      for f in features.RAW_FEATURES]))
-    lv = features.last_values(apps, _t(spark, folder, "merchants"))
+    lv = features.last_values(None, _t(spark, folder, "merchants"), past)
     idx = features.apply_index(lv, features.index_categories(lv))
     names = dict(zip(features.LAST_FEATURES, R.categoricals))
     idx = idx.select("user_id", *[F.col(f + "_last_idx").alias(names[f]) for f in features.LAST_FEATURES])
-    sets = features.item_sets(apps, _t(spark, folder, "merchant_index"))
+    sets = features.item_sets(None, _t(spark, folder, "merchant_index"), past)
     labels = features.target_labels(apps, _t(spark, folder, "merchant_index"), _m(spark, folder)).select("user_id", "label")
     return (scaled.join(idx, "user_id").join(sets, "user_id").join(labels, "user_id")
             .withColumnRenamed("user_id", "idx").select(*R.columns))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.functions.arrays import argmax
 from shardline.operators import embedding, layers, metrics, model, scoring, stats
 from shardline.operators.splitting import with_split
 from shardline.plans import common
@@ -59,8 +58,8 @@ def log_softmax(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_label(spark: SparkSession, folder: str) -> DataFrame:
-    lp = log_softmax(spark, folder)
-    return lp.select("idx", argmax(F.col("logp")).alias("prediction"), F.array_max("logp").alias("max_logp"))
+    scored = scoring.score(common.valid(spark, folder), network(spark, folder), "scores", R, S)
+    return scored.select("idx", "prediction", F.col("prediction_logp").alias("max_logp"))
 
 
 def score_examples(spark: SparkSession, folder: str, limit_bytes: int = model.DEFAULT_BROADCAST_LIMIT) -> DataFrame:

@@ -42,7 +42,9 @@ def work_folder(spark: SparkSession, job: str) -> str:
             )
         base = tempfile.mkdtemp(prefix="shardline-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    base = (base if whole.startswith("file:") else whole).rstrip("/")  # tasks that open files need the shared file system's name
     return f"{base}/{job}-{uuid.uuid4().hex[:12]}"
 
 
