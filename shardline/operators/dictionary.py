@@ -39,7 +39,7 @@ def grow_network(checkpoint: DataFrame, m: int, n: int, roles: Roles = DEFAULT_R
     items = checkpoint.where((F.col("tensor").isin(bags) & (F.col("row") < m)) | (F.col("tensor") == "fc1.weight"))
     average = (items.select("tensor", F.posexplode("values").alias("at", "value")).groupBy("tensor", "at").agg(F.avg("value").alias("value"))
                .groupBy("tensor").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("mean")))  # one value per component
-    facts = checkpoint.agg(*[F.max(c).alias(c) for c in checkpoint.columns if c not in ("tensor", "row", "values")])
+    facts = checkpoint.agg(F.count("row").alias("_rows"), *[F.max(c).alias(c) for c in checkpoint.columns if c not in ("tensor", "row", "values")])
     new = (average.crossJoin(F.broadcast(facts))  # one row
            .withColumn("values", F.col("mean.value").cast("array<float>"))
            .withColumn("row", F.explode(F.sequence(F.lit(m), F.lit(n - 1)))).select(*checkpoint.columns))

@@ -60,7 +60,7 @@ def raw(spark, rows):
 
 def test_saved_encoders_know_nothing_later(spark):
     known = values(spark, [(1, "b"), (2, "b"), (3, "c"), (4, "a"), (5, None)])
-    index = {(r.feature, r.value): (r.index, r.train_users) for r in features.index_categories(known, EVERYONE).collect()}
+    index = {(r.feature, r.value): (r["index"], r.train_users) for r in features.index_categories(known, EVERYONE).collect()}
     assert [index["merchant_industry", v] for v in "bac"] == [(0, 2), (1, 1), (2, 1)]
     path = work_folder(spark, "encoders-test")
     encoders.save_encoders(raw(spark, [(1, 2.0), (2, 4.0), (3, None)]), known, path, EVERYONE)
