@@ -74,13 +74,13 @@ def target_labels(apps: DataFrame, dictionary: DataFrame, m: int) -> DataFrame:
 
 
 def captured_ids(events: DataFrame) -> DataFrame:
-    """Distinct application ids with at least one captured event."""
-    return (events.where(F.lower(text.trim_ws(F.col("event_type"))) == "captured")
-            .select("application_id").distinct().withColumn("_captured", F.lit(1)))
+    """The application id of every captured event."""
+    return events.where(F.lower(text.trim_ws(F.col("event_type"))) == "captured").select("application_id")
 
 
 def with_captured(apps: DataFrame, events: DataFrame) -> DataFrame:
-    return apps.join(captured_ids(events), "application_id", "left").withColumn(
+    captured = captured_ids(events).distinct().withColumn("_captured", F.lit(1))
+    return apps.join(captured, "application_id", "left").withColumn(
         "captured", F.col("_captured").isNotNull()).drop("_captured")
 
 

@@ -2,8 +2,7 @@
 
 Every merge is a fold with an associative combine (counts and sums add, the
 latest row wins by a total order), so the result depends neither on delivery
-order nor on how deliveries are batched. Repeats are dropped by the row key
-against the keys already merged.
+order nor on how deliveries are batched. Repeats must be dropped before.
 """
 
 from __future__ import annotations
@@ -53,9 +52,9 @@ def fold_loan_events(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events")))
 
 
-def combine_loan_state(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two partial loan states of possibly the same applications."""
-    return (a.unionByName(b).groupBy("application_id").agg(
+def merged_loan_state(parts: DataFrame) -> DataFrame:
+    """One state per application from partial states over different events."""
+    return (parts.groupBy("application_id").agg(
         F.max("latest").alias("latest"), F.sum("capture_count").cast("bigint").alias("capture_count"),
         F.sum("captured_amount").cast("decimal(22,2)").alias("captured_amount"),
         F.sum("refunded_amount").cast("decimal(22,2)").alias("refunded_amount"),
@@ -80,8 +79,9 @@ def fold_profiles(versions: DataFrame) -> DataFrame:
     return versions.groupBy("user_id").agg(latest.alias("latest"), F.count(F.lit(1)).alias("versions"))
 
 
-def combine_profiles(a: DataFrame, b: DataFrame) -> DataFrame:
-    return (a.unionByName(b).groupBy("user_id")
+def merged_profiles(parts: DataFrame) -> DataFrame:
+    """The newest version per user, and the number of versions, from partial states over different versions."""
+    return (parts.groupBy("user_id")
             .agg(F.max_by("latest", F.col("latest.updated_at")).alias("latest"),
                  F.sum("versions").cast("bigint").alias("versions")))
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shardline.functions.time import utc_month
 from shardline.operators import (application_examples, deliveries, dictionary, encoders, features, ingest, model, quality,
                                  validation)
-from shardline.plans import merges
 from shardline.schema import DEFAULT_ROLES as R
 from shardline.session import work_folder
-from shardline.sources.tables import read_table
+from shardline.sources.tables import read_table, table_pattern
+from shardline.streaming import jobs
 
 
 # Columns each kind of job reads from applications. Rows sharing an
@@ -205,12 +205,14 @@ def profiles_at_application(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_loan_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Fold all loan events into a fresh loan-state table and read it back."""
-    table = merges.merge_loan_events(spark, read_table(spark, folder, "loan_events"), root or work_folder(spark, "loan-state"))
-    return merges.loan_state(table)
+    """Merge the loan events that ``root`` hasn't seen yet into the loan state kept there, and read it."""
+    root = root or work_folder(spark, "loan-state")
+    jobs.start_loan_state(spark, table_pattern(folder, "loan_events"), f"{root}/state", f"{root}/checkpoint")
+    return jobs.loan_state_table(spark, f"{root}/state")
 
 
 def upsert_borrower_profiles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge all profile versions into a fresh current-profile table and read it back."""
-    table = merges.merge_profiles(spark, read_table(spark, folder, "borrowers"), root or work_folder(spark, "profiles"))
-    return merges.profiles(table)
+    """Merge the profile versions that ``root`` hasn't seen yet into the current profiles kept there, and read them."""
+    root = root or work_folder(spark, "profiles")
+    jobs.start_profiles(spark, table_pattern(folder, "borrowers"), f"{root}/state", f"{root}/checkpoint")
+    return jobs.profile_table(spark, f"{root}/state")

@@ -40,6 +40,17 @@ LOAN_EVENTS_SCHEMA = T.StructType([
     T.StructField("currency", T.StringType()),
 ])
 
+BORROWERS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("date_of_birth", T.DateType()),
+    T.StructField("account_created_at", T.TimestampType()),
+    T.StructField("billing_city", T.StringType()),
+    T.StructField("billing_region", T.StringType()),
+    T.StructField("billing_postal_code", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
 STEP_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("split", T.StringType()),
@@ -63,6 +74,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(folder: str, name: str) -> str:
+    """A pattern that only this table matches: a stream can't read a single file by its path."""
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, declared: bool = False) -> DataFrame:
     """Read one table; ``declared=True`` applies the declared schema instead of the file's."""
     reader = spark.read

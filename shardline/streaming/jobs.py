@@ -1,4 +1,4 @@
-"""Streaming ingestion, loan state, capture counts, step metrics and scoring.
+"""Streaming ingestion, loan state, profiles, capture counts, step metrics and scoring.
 
 Each ``start_*`` function processes the deliveries available in its source
 folder(s) and returns; calling it again with the same checkpoint and state
@@ -8,20 +8,16 @@ result.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardline.operators import ingest, metrics, model, scoring
 from shardline.operators.features import captured_ids
-from shardline.plans import merges
 from shardline.schema import DEFAULT_ROLES, DEFAULT_SETTINGS, Roles, Settings
 from shardline.sources.examples import numerics_present, select_roles
-from shardline.sources.state_table import StateTable, replace_keys
-from shardline.sources.tables import APPLICATIONS_SCHEMA, LOAN_EVENTS_SCHEMA, STEP_LOG_SCHEMA
-from shardline.streaming.runner import read_deliveries, run_available
+from shardline.sources.tables import APPLICATIONS_SCHEMA, BORROWERS_SCHEMA, LOAN_EVENTS_SCHEMA, STEP_LOG_SCHEMA
+from shardline.streaming.runner import read_batches, read_deliveries, run_available, write_batch
 
 
 # ---- applications ---------------------------------------------------------
@@ -30,8 +26,7 @@ def start_ingest_applications(spark: SparkSession, source: str, merchants: DataF
                               out: str, checkpoint: str, late_after: str = "30 days") -> None:
     """Clean application deliveries into ``out/clean`` and ``out/quarantine``, one folder per batch.
 
-    Repeats are dropped by application_id within a watermark on started_at; a
-    batch folder is overwritten if the batch is replayed, so it appears once.
+    Repeats are dropped by application_id within a watermark on started_at.
     """
     stream = (read_deliveries(spark, source, APPLICATIONS_SCHEMA)
               .withWatermark("started_at", late_after)
@@ -40,107 +35,83 @@ def start_ingest_applications(spark: SparkSession, source: str, merchants: DataF
     ukeys = borrowers.select("user_id").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # written twice, so that it isn't computed twice
         clean, bad = ingest.split_applications(batch, mkeys, ukeys)
-        clean.write.mode("overwrite").parquet(f"{out}/clean/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        write_batch(clean, f"{out}/clean", batch_id)
+        write_batch(bad, f"{out}/quarantine", batch_id)
+        batch.unpersist()
 
     run_available(stream, apply, checkpoint)
 
 
 def ingested_applications(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/clean").drop("batch").select(*ingest.CLEAN_APPLICATION_COLUMNS)
+    return read_batches(spark, f"{out}/clean").select(*ingest.CLEAN_APPLICATION_COLUMNS)
 
 
-# ---- loan events ----------------------------------------------------------
+# ---- loan events and profiles ---------------------------------------------
 
 def start_loan_state(spark: SparkSession, source: str, state: str, checkpoint: str) -> None:
-    """Fold loan-event deliveries into the loan-state table; late events are applied whenever they come."""
-    stream = read_deliveries(spark, source, LOAN_EVENTS_SCHEMA)
-    run_available(stream, lambda b, i: merges.merge_loan_events(spark, b, state, batch=i), checkpoint)
+    """Fold loan-event deliveries into partial states per application, one folder per batch.
+
+    The stream drops repeats by event_id, however late they come; partial states add up.
+    """
+    stream = read_deliveries(spark, source, LOAN_EVENTS_SCHEMA).dropDuplicates(["event_id"])
+    run_available(stream, lambda b, i: write_batch(ingest.fold_loan_events(b), state, i), checkpoint)
 
 
 def loan_state_table(spark: SparkSession, state: str) -> DataFrame:
-    return merges.loan_state(StateTable(spark, state))
+    return ingest.loan_state_view(ingest.merged_loan_state(read_batches(spark, state)))
 
 
-# ---- capture counts -------------------------------------------------------
+def start_profiles(spark: SparkSession, source: str, state: str, checkpoint: str) -> None:
+    """Fold deliveries of profile versions into the newest version per borrower and batch; repeats count once."""
+    stream = (read_deliveries(spark, source, BORROWERS_SCHEMA).select("user_id", *ingest.PROFILE_COLUMNS)
+              .dropDuplicates(["user_id", "updated_at"]))
+    run_available(stream, lambda b, i: write_batch(ingest.fold_profiles(b), state, i), checkpoint)
+
 
-CAPTURE_SCHEMA = T.StructType([
-    T.StructField("application_id", T.LongType()), T.StructField("user_id", T.LongType()),
-    T.StructField("event_type", T.StringType())])
-
-
-def _counts_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> None:
-    table = StateTable(spark, state)
-    if batch_id <= table.applied_batch:
-        return
-    apps_seen, cap_seen, cur = table.read("apps"), table.read("captured"), table.read("rows")
-    new_apps = batch.where(F.col("user_id").isNotNull()).select("application_id", "user_id").dropDuplicates(["application_id"])
-    if apps_seen is not None:
-        new_apps = new_apps.join(apps_seen, "application_id", "left_anti")
-    new_cap = captured_ids(batch.where(F.col("user_id").isNull())).select("application_id")
-    if cap_seen is not None:
-        new_cap = new_cap.join(cap_seen, "application_id", "left_anti")
-    new_apps = new_apps.cache()
-    new_cap = new_cap.cache()
-    apps = new_apps if apps_seen is None else apps_seen.unionByName(new_apps)
-    cap = new_cap if cap_seen is None else cap_seen.unionByName(new_cap)
-    affected = new_apps.select("user_id").unionByName(apps.join(new_cap, "application_id").select("user_id")).distinct()
-    counts = (apps.join(affected, "user_id").join(cap.withColumn("_c", F.lit(1)), "application_id", "left")
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("start_count"), F.count("_c").alias("capture_count"))
-              .withColumn("capture_rate", F.col("capture_count") / F.col("start_count")))
-    table.commit({"rows": replace_keys(cur, counts, ["user_id"]), "apps": apps, "captured": cap}, batch_id)
-    new_apps.unpersist()
-    new_cap.unpersist()
+def profile_table(spark: SparkSession, state: str) -> DataFrame:
+    return ingest.profile_view(ingest.merged_profiles(read_batches(spark, state)))
 
 
+# ---- capture counts -------------------------------------------------------
+
 def start_capture_counts(spark: SparkSession, apps_source: str, events_source: str, state: str,
                          checkpoint: str) -> None:
-    """Keep per-user start and capture counts from both delivery streams.
+    """Keep per application who started it and whether it was captured, from both delivery streams.
 
-    A captured event whose application has not arrived is remembered and
-    counted when the application arrives; repeats of either kind count once.
+    The stream's state holds one row per application, whichever delivery comes first, so
+    repeats change nothing; every batch writes the applications that changed.
     """
     apps = read_deliveries(spark, apps_source, APPLICATIONS_SCHEMA).select(
-        "application_id", "user_id", F.lit(None).cast("string").alias("event_type"))
-    events = read_deliveries(spark, events_source, LOAN_EVENTS_SCHEMA).select(
-        "application_id", F.lit(None).cast("bigint").alias("user_id"), "event_type")
-    run_available(apps.unionByName(events), lambda b, i: _counts_batch(spark, b, state, i), checkpoint)
+        "application_id", "user_id", F.lit(False).alias("captured"))
+    events = captured_ids(read_deliveries(spark, events_source, LOAN_EVENTS_SCHEMA)).select(
+        "application_id", F.lit(None).cast("bigint").alias("user_id"), F.lit(True).alias("captured"))
+    known = apps.unionByName(events).groupBy("application_id").agg(F.max("user_id").alias("user_id"), F.max("captured").alias("captured"))
+    run_available(known, lambda b, i: write_batch(b, state, i), checkpoint, "update")
 
 
 def capture_counts_table(spark: SparkSession, state: str) -> DataFrame:
-    return StateTable(spark, state).read("rows").select("user_id", "start_count", "capture_count", "capture_rate")
+    """user_id, start_count, capture_count and capture_rate; captures of applications that haven't arrived wait."""
+    known = read_batches(spark, state).groupBy("application_id").agg(F.max("user_id").alias("user_id"), F.max("captured").alias("captured"))
+    return (known.where("user_id is not null").groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("start_count"), F.count_if("captured").alias("capture_count"))
+            .withColumn("capture_rate", F.col("capture_count") / F.col("start_count")))
 
 
 # ---- step metrics ---------------------------------------------------------
 
-def _steps_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> None:
-    table = StateTable(spark, state)
-    if batch_id <= table.applied_batch:
-        return
-    log, cur = table.read("log"), table.read("rows")
-    new = metrics.latest_log(batch.distinct()).cache()
-    merged = new if log is None else metrics.latest_log(
-        log.join(new.select(*metrics.LOG_KEY).distinct(), list(metrics.LOG_KEY)).unionByName(new))
-    keys = ["run_id", "split", "epoch"]
-    log_all = replace_keys(log, merged, list(metrics.LOG_KEY))
-    affected = new.select(*keys).distinct()
-    summ = (log_all.join(affected, keys).groupBy(*keys)
-            .agg(F.count_distinct("step").alias("steps"), F.avg("loss").alias("loss"),
-                 F.avg("accuracy").alias("accuracy"), F.max("logged_at").alias("last_logged_at")))
-    table.commit({"rows": replace_keys(cur, summ, keys), "log": log_all}, batch_id)
-    new.unpersist()
-
-
 def start_step_metrics(spark: SparkSession, source: str, state: str, checkpoint: str) -> None:
-    """Keep per-(run, split, epoch) summaries current; a re-logged step replaces its earlier row."""
-    run_available(read_deliveries(spark, source, STEP_LOG_SCHEMA),
-                  lambda b, i: _steps_batch(spark, b, state, i), checkpoint)
+    """Keep the latest row of every logged step; every batch writes the steps that changed."""
+    latest = metrics.latest_log(read_deliveries(spark, source, STEP_LOG_SCHEMA))
+    run_available(latest, lambda b, i: write_batch(b, state, i), checkpoint, "update")
 
 
 def step_metrics_table(spark: SparkSession, state: str) -> DataFrame:
-    return StateTable(spark, state).read("rows").select("run_id", "split", "epoch", "steps", "loss", "accuracy",
-                                                        "last_logged_at")
+    """Per run, split and epoch: steps, mean loss and accuracy, and when the last one was logged."""
+    return (metrics.latest_log(read_batches(spark, state).drop("batch")).groupBy("run_id", "split", "epoch")
+            .agg(F.count(F.lit(1)).alias("steps"), F.avg("loss").alias("loss"), F.avg("accuracy").alias("accuracy"),
+                 F.max("logged_at").alias("last_logged_at")))
 
 
 # ---- scoring --------------------------------------------------------------
@@ -150,20 +121,19 @@ def start_score_examples(spark: SparkSession, source: str, schema: T.StructType,
     """Score example deliveries once per idx; rows with a missing numeric go to quarantine.
 
     Repeated deliveries are dropped by the stream's own de-duplication state on
-    idx (kept in the checkpoint); each batch's scores land in their own folder,
-    overwritten if the batch is replayed.
+    idx (kept in the checkpoint); each batch's scores land in their own folder.
     """
     stream = read_deliveries(spark, source, schema).dropDuplicates([roles.index])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = select_roles(batch, roles)
-        rows.where(~numerics_present(roles)).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        (scoring.score(rows.where(numerics_present(roles)), net, "scores", roles, settings)
-         .select("idx", "label", "prediction", "label_logp")
-         .write.mode("overwrite").parquet(f"{out}/scores/batch={batch_id}"))
+        rows = select_roles(batch, roles).persist()
+        write_batch(rows.where(~numerics_present(roles)), f"{out}/quarantine", batch_id)
+        scores = scoring.score(rows.where(numerics_present(roles)), net, "scores", roles, settings)
+        write_batch(scores.select("idx", "label", "prediction", "label_logp"), f"{out}/scores", batch_id)
+        rows.unpersist()
 
     run_available(stream, apply, checkpoint)
 
 
 def scored_examples(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/scores").select("idx", "label", "prediction", "label_logp")
+    return read_batches(spark, f"{out}/scores").select("idx", "label", "prediction", "label_logp")

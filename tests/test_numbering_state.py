@@ -3,7 +3,11 @@ from pyspark.sql import functions as F
 import pytest
 
 from shardline.operators.metrics import ordinal_within, sampled_summary
-from shardline.sources.state_table import StateTable
+from shardline.operators.model import CheckpointError
+from shardline.plans import application_jobs, training_jobs
+from shardline.session import read_text, write_text
+from shardline.sources.tables import read_table
+from shardline.streaming.runner import read_batches, write_batch
 
 
 def test_a_million_rows_get_consecutive_numbers(spark):
@@ -12,27 +16,32 @@ def test_a_million_rows_get_consecutive_numbers(spark):
     assert tuple(got) == (1_000_000, 0, 999_999)
 
 
-def test_state_survives_commits_on_any_path(spark, tmp_path):
-    for root in (f"{tmp_path}/plain", f"file://{tmp_path}/uri"):
-        StateTable(spark, root).commit({"rows": spark.range(3)}, batch=0)
-        table = StateTable(spark, root)
-        table.commit({"rows": table.read().unionByName(spark.range(10, 12))}, batch=1)
-        assert StateTable(spark, root).read().count() == 5 and StateTable(spark, root).applied_batch == 1
-    (tmp_path / "plain" / "_latest").unlink()
-    with pytest.raises(RuntimeError):
-        StateTable(spark, f"{tmp_path}/plain").version
-
-
 def test_interrupted_pointers_lose_nothing(spark, tmp_path):
-    table = StateTable(spark, str(tmp_path))
-    table.commit({"rows": spark.range(4)}, batch=3)
-    (tmp_path / "_latest.0.tmp").write_text('{"ver')  # what a write that stopped halfway leaves behind
-    assert table.read().count() == 4 and table.applied_batch == 3
-    table.commit({"rows": spark.range(5)}, batch=4)
-    assert table.read().count() == 5 and table.applied_batch == 4
-    (tmp_path / "_latest").write_text("")
-    with pytest.raises(RuntimeError):
-        table.commit({"rows": spark.range(1)}, batch=5)
+    for root in (f"{tmp_path}/plain", f"file://{tmp_path}/uri"):
+        write_text(spark, f"{root}/pointer", "old")
+        write_text(spark, f"{root}/pointer", "new")
+        assert read_text(spark, f"{root}/pointer") == "new" and read_text(spark, f"{root}/none") is None
+    (tmp_path / "plain" / "pointer.0.tmp").write_text("ha")  # what a write that stopped halfway leaves behind
+    assert read_text(spark, f"{tmp_path}/plain/pointer") == "new"
+    (tmp_path / "snapshot.json").write_text("")
+    with pytest.raises(CheckpointError):
+        training_jobs.load_snapshot(spark, str(tmp_path))
+
+
+def test_a_batch_that_runs_again_counts_once(spark, tmp_path):
+    for rows in (3, 5):
+        write_batch(spark.range(rows), f"{tmp_path}/t", 0)
+    write_batch(spark.range(10, 12), f"{tmp_path}/t", 1)
+    assert sorted(r.id for r in read_batches(spark, f"{tmp_path}/t").collect()) == [0, 1, 2, 3, 4, 10, 11]
+
+
+def test_later_deliveries_are_merged_into_the_state(spark, sf001, tmp_path):
+    events = read_table(spark, sf001, "loan_events")
+    whole = {tuple(r) for r in application_jobs.merge_loan_events(spark, sf001).collect()}
+    for part in (1, 0, 2):  # in any order, with repeats across deliveries
+        events.where((F.col("event_id") % 3 == part) | (F.col("event_id") % 7 == 0)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/loan_events.parquet")
+        merged = application_jobs.merge_loan_events(spark, f"{tmp_path}/in", root=f"{tmp_path}/state")
+    assert {tuple(r) for r in merged.collect()} == whole and merged.count() == len(whole)
 
 
 def test_epochs_without_a_sampled_step_stay(spark):
