@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardline.operators import evaluation, scoring
+from shardline.operators import evaluation, rankings, scoring
+from shardline.operators.model import bag_name
 from shardline.plans import common
 from shardline.plans.scoring_jobs import network, require_sound_checkpoint, scored_splits
 from shardline.schema import DEFAULT_ROLES as R
@@ -53,3 +54,20 @@ def recommend_merchants(spark: SparkSession, folder: str, k: int = 5, out: str |
     allowed = [r.item for r in candidates.select("item").collect()]  # at most one per output of the network, which is broadcast too
     best = scoring.recommend(common.valid(spark, folder), network(spark, folder), allowed, k, R, S)
     return written(best.join(candidates, "item").select("idx", "rank", "item", "merchant_id", "probability"), "recommendations", out)
+
+
+def compare_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the saved network is worth running: its accuracy on the test split beside that of three simple rules."""
+    rows = common.valid_split(spark, folder)
+    test = rows.where(F.col("split") == S.split_names[2])
+    return rankings.compare_rankings(rows.where(F.col("split") == S.split_names[0]), test, scored_splits(spark, folder, names=S.split_names[2:], output="ranks"),
+                                     common.items(spark, folder), R.categoricals[0], R.item_set)
+
+
+def similar_merchants(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every merchant in the dictionary, the ``k`` that the saved network treats as most alike."""
+    items = read_table(spark, folder, "merchant_index").select("merchant_idx", "merchant_id")
+    best = rankings.most_similar(read_table(spark, folder, "checkpoint"), bag_name(R.item_set), common.items(spark, folder), k)
+    other = items.select(F.col("merchant_idx").alias("similar_item"), F.col("merchant_id").alias("similar_merchant_id"))
+    return (best.join(items.withColumnRenamed("merchant_idx", "item"), "item").join(other, "similar_item")
+            .select("item", "rank", "similar_item", "merchant_id", "similar_merchant_id", "similarity"))
