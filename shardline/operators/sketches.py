@@ -1,12 +1,7 @@
-"""Bounded-memory estimates: distinct counts, item frequencies and heavy hitters.
+"""Bounded-memory estimates: distinct counts and heavy hitters.
 
 - Distinct counts use Spark's HyperLogLog sketch aggregate; sketches merge in
   the partial aggregation, so memory per task is the sketch size.
-- Item frequencies use a count-min sketch expressed as an aggregation: each
-  element lands in one bucket of each of ``depth`` rows; the sketch table has
-  depth x width rows whatever the data size; an item's estimate is the minimum
-  of its buckets (never below the true count, at most e/width * T above it
-  with probability 1 - exp(-depth)).
 - Heavy hitters use Misra-Gries summaries of k counters built per partition
   and added together; a count is underestimated by at most N / (k + 1).
 """
@@ -29,29 +24,6 @@ def approx_distinct(long: DataFrame, group: str, value: str, lg_config_k: int =
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_config_k)).alias("estimate")))
 
 
-def count_min_sketch(elements: DataFrame, item: str = "item", depth: int = 7, width: int = 1 << 14) -> DataFrame:
-    """row, bucket, count: a count-min sketch of the ``item`` column."""
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    return (elements.select(item, rows)
-            .withColumn("bucket", F.pmod(F.xxhash64(F.col(item), F.col("row")), F.lit(width)))
-            .groupBy("row", "bucket").agg(F.count(F.lit(1)).alias("count")))
-
-
-def count_min_estimate(items: DataFrame, sketch: DataFrame, item: str = "item", depth: int = 7,
-                       width: int = 1 << 14) -> DataFrame:
-    """item, n_estimate: the smallest bucket count of each item over the sketch rows."""
-    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-    probes = (items.select(item, rows)
-              .withColumn("bucket", F.pmod(F.xxhash64(F.col(item), F.col("row")), F.lit(width))))
-    return (probes.join(sketch, ["row", "bucket"], "left")
-            .groupBy(item).agg(F.min(F.coalesce("count", F.lit(0))).cast("bigint").alias("n_estimate")))
-
-
-def width_for(relative_error: float, margin: float = 4.0) -> int:
-    """A sketch width whose expected overcount is ``relative_error / margin`` of the total."""
-    return 1 << max(4, math.ceil(math.log2(margin * math.e / relative_error)))
-
-
 def _misra_gries(batches, k: int, key: str):
     counts = pd.Series(dtype="int64")
     n = 0

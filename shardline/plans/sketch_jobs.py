@@ -27,12 +27,10 @@ def approx_feature_spec(spark: SparkSession, folder: str) -> DataFrame:
             .select("feature", "position", (F.coalesce("estimate", F.lit(0)) + 1).cast("double").alias("vocabulary_size_estimate")))
 
 
-def approx_item_frequency(spark: SparkSession, folder: str, relative_error: float = 0.001) -> DataFrame:
-    """Count-min estimates of each train item's occurrences, within relative_error of the total."""
-    elems = stats.set_elements(common.train(spark, folder, columns=(R.item_set,)), R)
-    width = sketches.width_for(relative_error)
-    sketch = sketches.count_min_sketch(elems, "item", 7, width)
-    return sketches.count_min_estimate(elems.select("item").distinct(), sketch, "item", 7, width)
+def approx_item_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each train item. Listing the items takes the same shuffle as counting them, so nothing is estimated."""
+    counted = stats.item_frequency(common.train(spark, folder, columns=(R.item_set,)), R)
+    return counted.select("item", F.col("n").alias("n_estimate"))
 
 
 def approx_top_items(spark: SparkSession, folder: str) -> DataFrame:

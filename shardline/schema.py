@@ -9,36 +9,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Numeric features, in the declared input order (each stored with NUMERIC_SUFFIX).
-NUMERIC_BASE = (
-    "start_count",
-    "capture_count",
-    "capture_rate",
-    "mean_amount_requested",
-    "max_amount_requested",
-    "mean_downpayment_amount",
-    "mean_loan_amount",
-    "mean_term",
-    "mean_annual_income",
-    "mean_fico",
-    "user_age_days",
-    "account_age_days",
-    "time_since_last_app_days",
+# Numeric features, in the declared input order.
+NUMERICS = (
+    "start_count_vector_minmax",
+    "capture_count_vector_minmax",
+    "capture_rate_vector_minmax",
+    "mean_amount_requested_vector_minmax",
+    "max_amount_requested_vector_minmax",
+    "mean_downpayment_amount_vector_minmax",
+    "mean_loan_amount_vector_minmax",
+    "mean_term_vector_minmax",
+    "mean_annual_income_vector_minmax",
+    "mean_fico_vector_minmax",
+    "user_age_days_vector_minmax",
+    "account_age_days_vector_minmax",
+    "time_since_last_app_days_vector_minmax",
 )
-NUMERIC_SUFFIX = "_vector_minmax"
-
-# Categorical features in declared order, with their embedding widths
-# (each stored as an index column with CATEGORICAL_SUFFIX).
-CATEGORICAL_BASE = (
-    "merchant_industry",
-    "product_type",
-    "email_domain",
-    "email_domain_suffix",
-    "billing_address_city",
-    "billing_address_region",
+
+# Categorical features in declared order, with their embedding widths.
+CATEGORICALS = (
+    "merchant_industry_last_idx",
+    "product_type_last_idx",
+    "email_domain_last_idx",
+    "email_domain_suffix_last_idx",
+    "billing_address_city_last_idx",
+    "billing_address_region_last_idx",
 )
 CATEGORICAL_WIDTHS = (50, 10, 50, 10, 128, 128)
-CATEGORICAL_SUFFIX = "_last_idx"
 
 INDEX = "idx"
 ITEM_SET = "merchant_set"
@@ -52,8 +49,8 @@ class Roles:
     """Which column plays which part in the example table."""
 
     index: str = INDEX
-    numerics: tuple[str, ...] = tuple(n + NUMERIC_SUFFIX for n in NUMERIC_BASE)
-    categoricals: tuple[str, ...] = tuple(c + CATEGORICAL_SUFFIX for c in CATEGORICAL_BASE)
+    numerics: tuple[str, ...] = NUMERICS
+    categoricals: tuple[str, ...] = CATEGORICALS
     categorical_widths: tuple[int, ...] = CATEGORICAL_WIDTHS
     item_sets: tuple[str, ...] = (ITEM_SET,)
     item_set_widths: tuple[int, ...] = (ITEM_SET_WIDTH,)
