@@ -117,20 +117,28 @@ def pack_conversations(rows: DataFrame, ranks_file: str | None = None) -> DataFr
 
 
 def unpack(batches: Iterator[pa.RecordBatch], ranks_file: str | None) -> Iterator[pa.RecordBatch]:
+    """Read every turn of a pack once, and join up the turns of each conversation."""
     encoding = load_encoding(ranks_file)
     marks = {encoding.n_vocab: START.encode(), encoding.n_vocab + 1: END.encode()}
-    schema = pa.schema([("conv_id", pa.int64()), ("formatted", pa.string()), ("learnt", pa.string())])
+    turn = re.compile(re.escape(START) + r"([^\n]*)\n(.*)" + re.escape(END) + r"\n", re.S)
+    schema = pa.schema([("conv_id", pa.int64()), ("formatted", pa.string()), ("learnt", pa.string()),
+                        ("turns", pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])))])
     for batch in batches:
         for pack in batch.to_pylist():
             decode = lambda i: b"".join(marks.get(t) or encoding.decode_single_token_bytes(t) for t in pack["tokens"][i["start"]:i["end"]]).decode()
-            texts = [(decode(t), unescape(decode(t["learn"]))) for t in pack["turns"]]
+            read = []
+            for t in pack["turns"]:
+                formatted = decode(t)
+                role, said = map(unescape, turn.fullmatch(formatted).groups())
+                read.append((formatted, unescape(decode(t["learn"])), {"role": role, "text": said}))
             out = []
             for conversation in pack["conversations"]:
                 path, at = [], conversation["last_turn"]
                 while at >= 0:
-                    path.append(texts[at])
+                    path.append(read[at])
                     at = pack["turns"][at]["parent"]
-                out.append({"conv_id": conversation["conv_id"], "formatted": "".join(t for t, _ in path[::-1]), "learnt": "".join(t for _, t in path[::-1])})
+                formatted, learnt, turns = zip(*path[::-1])
+                out.append({"conv_id": conversation["conv_id"], "formatted": "".join(formatted), "learnt": "".join(learnt), "turns": turns})
                 if len(out) == 1000:
                     yield from pa.Table.from_pylist(out, schema).to_batches()
                     out = []
@@ -139,10 +147,8 @@ def unpack(batches: Iterator[pa.RecordBatch], ranks_file: str | None) -> Iterato
 
 def unpack_conversations(packs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Read packs back: per conversation its formatted text, the text learnt from, and the turns (role, text)."""
-    read = packs.mapInArrow(lambda batches: unpack(batches, ranks_file), "conv_id bigint, formatted string, learnt string")
-    turns = F.udf(lambda text: [(unescape(role), unescape(said)) for role, said in re.findall(
-        re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", text, re.S)], "array<struct<role: string, text: string>>")
-    return read.withColumn("turns", turns("formatted"))
+    return packs.mapInArrow(lambda batches: unpack(batches, ranks_file),
+                            "conv_id bigint, formatted string, learnt string, turns array<struct<role: string, text: string>>")
 
 
 def format_report(conversations: DataFrame) -> DataFrame:
