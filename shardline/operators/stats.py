@@ -130,8 +130,9 @@ def category_coverage(split: DataFrame, roles: Roles = DEFAULT_ROLES,
 
 
 def set_elements(df: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Every non-null element of the stored item sets, duplicates kept, as ``item``."""
-    return df.select(F.explode(roles.item_set).alias("item")).where(F.col("item").isNotNull())
+    """Every non-null element of the stored item sets (of all item-set columns), duplicates kept, as ``item``."""
+    sets = [F.coalesce(s, F.array().cast("array<bigint>")) for s in roles.item_sets]
+    return df.select(F.explode(F.concat(*sets)).alias("item")).where(F.col("item").isNotNull())
 
 
 def item_frequency(train: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
@@ -205,14 +206,20 @@ def prepared(valid_split: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
                               assemble_numeric(valid_split, roles), "split")
 
 
+def padded_sets(m: int, roles: Roles = DEFAULT_ROLES, settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
+    """The padded item sets: ``item_set`` if there is one column of them, else each under its own name."""
+    names = ["item_set"] if len(roles.item_sets) == 1 else roles.item_sets
+    return [pad_item_set(F.col(s), m, settings.set_truncate, settings.set_length).alias(n) for s, n in zip(roles.item_sets, names)]
+
+
 def model_inputs(valid: DataFrame, m: int, roles: Roles = DEFAULT_ROLES,
                  settings: Settings = DEFAULT_SETTINGS, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed model inputs: bigint categoricals, padded item set, float numerics, label (null is M)."""
+    """Typed model inputs: bigint categoricals, padded item sets, float numerics, label (null is M)."""
     return valid.select(
         *keep,
         F.col(roles.index).cast("bigint").alias(roles.index),
         *[F.col(c).cast("bigint").alias(c) for c in roles.categoricals],
-        pad_item_set(F.col(roles.item_set), m, settings.set_truncate, settings.set_length).alias("item_set"),
+        *padded_sets(m, roles, settings),
         F.array(*[F.col(c).cast("float") for c in roles.numerics]).alias("numeric"),
         F.coalesce(F.col(roles.label).cast("bigint"), F.lit(m).cast("bigint")).alias(roles.label))
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shardline.operators import deliveries, dictionary, encoders, features
-from shardline.schema import Settings
+from shardline.operators import deliveries, dictionary, encoders, features, stats
+from shardline.schema import Roles, Settings
 from shardline.session import work_folder
 from tests.applications import APPS, app, loan_tables
 
@@ -98,3 +98,11 @@ def test_merged_deliveries_equal_one_pass(spark):
     assert {tuple(r) for r in deliveries.merged_counts(saved).collect()} == {("c", "a", 2), ("c", "b", 1), ("items", "1", 2), ("items", "2", 2)}
     growth = [(r.feature, r.month.month, r.applications, r.new_values, r.vocabulary_size) for r in deliveries.vocabulary_growth(saved).collect()]
     assert sorted(growth) == [("c", 1, 1, 1, 2), ("c", 2, 1, 0, 2), ("c", 3, 1, 1, 3), ("items", 1, 3, 2, 3), ("items", 2, 0, 0, 3), ("items", 3, 1, 0, 3)]
+
+
+def test_several_item_set_columns(spark):
+    roles = Roles(numerics=("x",), categoricals=(), categorical_widths=(), item_sets=("a", "b"), item_set_widths=(2, 2))
+    rows = spark.createDataFrame([(1, 0.5, [1, 1], None, 2), (2, 0.5, None, [3, None], None)], "idx long, x double, a array<long>, b array<long>, label long")
+    got = {r.idx: (r.a, r.b) for r in stats.model_inputs(rows, 9, roles, Settings(set_truncate=1, set_length=2)).collect()}
+    assert got == {1: ([1, 9], [9, 9]), 2: ([9, 9], [3, 9])}
+    assert {tuple(r) for r in stats.item_frequency(rows, roles).collect()} == {(1, 2), (3, 1)}
