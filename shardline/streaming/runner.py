@@ -14,11 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 1 << 30
 
-def read_deliveries(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``folder`` (or of a pattern) with a fixed schema, oldest files first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+
+def read_deliveries(spark: SparkSession, folder: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over the Parquet files of ``folder`` (or of a pattern) with a fixed schema, oldest files first.
+
+    A batch takes files up to ``batch_bytes``. Every batch goes through all partitions of the stream's
+    state, so many small files must not make many batches.
+    """
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
