@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shardline.sources.tables import LOAN_EVENTS_SCHEMA
+from shardline.sources.tables import BORROWERS_SCHEMA, LOAN_EVENTS_SCHEMA
 from shardline.streaming import jobs
 
 
@@ -30,3 +30,15 @@ def test_small_event_files_share_a_batch(spark, tmp_path):
     found = jobs.loan_state_table(spark, f"{tmp_path}/state").collect()
     assert [(r.application_id, r.state, r.capture_count, int(r.captured_amount), int(r.refunded_amount), r.events) for r in found] == [
         (7, "refunded", 2, 10, 5, 4)]
+
+
+def test_small_profile_files_share_a_batch(spark, tmp_path):
+    versions = spark.range(3).select(  # made up for the test
+        F.lit(7).cast("bigint").alias("user_id"), F.concat(F.lit(" V"), F.col("id"), F.lit("@Example.org")).alias("email"),
+        F.lit("1990-01-01").cast("date").alias("date_of_birth"), F.timestamp_seconds(F.lit(1_600_000_000)).alias("account_created_at"),
+        F.lit("Oslo").alias("billing_city"), F.lit("Oslo").alias("billing_region"), F.lit("0150").alias("billing_postal_code"),
+        F.timestamp_seconds(F.col("id") + 1_700_000_000).alias("updated_at")).collect()
+    deliver(spark, reversed(versions), BORROWERS_SCHEMA, f"{tmp_path}/source")
+    jobs.start_profiles(spark, f"{tmp_path}/source", f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert len(batches(tmp_path / "state")) == 1
+    assert [(r.email, r.versions) for r in jobs.profile_table(spark, f"{tmp_path}/state").collect()] == [("v2@example.org", 3)]
