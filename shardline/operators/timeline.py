@@ -18,6 +18,9 @@ from shardline.session import work_folder
 
 FOLDS = {"sum": F.sum, "max": F.max}
 
+RANGE_ROWS = 1 << 16
+"""Rows of a range, about. Tasks hold a range at a time, so larger tables get more ranges, not larger ones."""
+
 CHUNK_VALUES = 1 << 20
 """Items put out at once; a task's memory doesn't grow with the length of its lists."""
 
@@ -25,7 +28,8 @@ CHUNK_VALUES = 1 << 20
 def time_ranges(rows: DataFrame, key: str, at: str) -> DataFrame:
     """The rows, written in ranges of (key, at), with the number of their ``range``. Equal times of a key share a range."""
     path = work_folder(rows.sparkSession, "time-ranges")
-    rows.repartitionByRange(key, at).withColumn("range", F.spark_partition_id()).write.parquet(path)
+    ranges = max(rows.sparkSession.sparkContext.defaultParallelism, rows.select(key).count() // RANGE_ROWS)
+    rows.repartitionByRange(ranges, key, at).withColumn("range", F.spark_partition_id()).write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
