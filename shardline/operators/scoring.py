@@ -8,6 +8,8 @@ scoring is a pure map over the input partitions.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,14 +28,14 @@ def lookup_rows(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Rows of ``table``; an id that is missing (negative) or past the end selects the last row."""
     last = table.shape[0] - 1
     safe = np.where((ids < 0) | (ids > last), last, ids)
-    return table[safe]
+    return table[safe].astype(np.float64, copy=False)
 
 
 def pooled(table: np.ndarray, ids: np.ndarray, mode: str = "sum", mask_padding: bool = False) -> np.ndarray:
     """Pool the rows of a padded id matrix (n x length); ids outside the table use its last row."""
     last = table.shape[0] - 1
     safe = np.where((ids < 0) | (ids > last), last, ids)
-    vecs = table[safe]
+    vecs = table[safe].astype(np.float64, copy=False)
     if mask_padding:
         keep = (safe != last)[..., None]
         vecs = vecs * keep
@@ -50,6 +52,18 @@ def pooled(table: np.ndarray, ids: np.ndarray, mode: str = "sum", mask_padding:
     raise ValueError(f"unknown pooling mode: {mode}")
 
 
+def compact(net: Network) -> Network:
+    """The same network with lookup tables in single precision where that loses nothing, as with saved weights.
+
+    Every Python worker holds a copy, most of which is the item-set table.
+    """
+    def narrow(table: np.ndarray) -> np.ndarray:
+        single = table.astype(np.float32)
+        return single if np.array_equal(single, table) else table
+
+    return replace(net, categorical=[narrow(t) for t in net.categorical], item_sets=[narrow(t) for t in net.item_sets])
+
+
 def features(net: Network, cats: list[np.ndarray], sets: list[np.ndarray], numeric: np.ndarray,
              mode: str = "sum", mask_padding: bool = False) -> np.ndarray:
     parts = [lookup_rows(t, v) for t, v in zip(net.categorical, cats)]
@@ -184,7 +198,7 @@ def score(df: DataFrame, net: Network, output: str = "scores", roles: Roles = DE
     if output not in OUTPUTS:
         raise ValueError(f"unknown output: {output}")
     spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(net)
+    bc = spark.sparkContext.broadcast(compact(net))
     m = net.items
     inp = network_input(df, m, roles, settings)
     args = (output, len(roles.categoricals), len(roles.item_sets), settings.set_length, len(roles.numerics),
