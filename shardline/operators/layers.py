@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from shardline.session import work_folder
 
 POOLS = {"sum": np.sum, "mean": np.mean, "max": np.max}
 
+BLOCK_EXAMPLES = 1 << 14
+"""Examples whose table rows are looked up together, about. A task holds a block at a time."""
+
 LAYERS = "position int, kind string, weight string, bias string"
 """A table of layers: 'linear' ones name their tensors, 'relu' ones don't."""
 
@@ -135,20 +139,23 @@ def network_ids(df: DataFrame, net: Architecture, shapes: dict[str, tuple[int, i
                      F.array(*[F.col(c).cast("double") for c in net.numerics]).alias("numerics"))
 
 
-def join_vectors(inputs: DataFrame, checkpoint: DataFrame, tensors: list[str], shapes: dict[str, tuple[int, int]]) -> DataFrame:
-    """``inputs`` with ``vectors``, the table rows of all ids one after another, found by a join.
+def used_rows(inputs: DataFrame, checkpoint: DataFrame, tensors: list[str]) -> DataFrame:
+    """needed_by, tensor, row, vector: the table rows that each block of examples looks up, found by a join.
 
-    Half of all item-set ids are padding, so the tables' last rows are broadcast (one per table).
+    A row is sent once to a block, however many of its examples share it, and in the precision it was saved in.
     """
     names = F.array(*[F.lit(t) for t in tensors])
-    slots = inputs.select("idx", F.posexplode("ids").alias("slot", "row")).withColumn("tensor", F.get(names, F.col("slot")))
-    used = checkpoint.where(F.col("tensor").isin(*set(tensors))).select(
-        "tensor", F.col("row").cast("bigint").alias("row"), F.col("values").cast("array<double>").alias("vector"))
-    lasts = F.create_map(*[F.lit(v) for t in set(tensors) for v in (t, shapes[t][0] - 1)])
-    is_last = F.col("row") == F.element_at(lasts, F.col("tensor"))
-    found = slots.where(~is_last).join(used, ["tensor", "row"]).unionByName(slots.where(is_last).join(F.broadcast(used.where(is_last)), ["tensor", "row"]))
-    vectors = found.groupBy("idx").agg(F.sort_array(F.collect_list(F.struct("slot", "vector"))).alias("found"))
-    return inputs.join(vectors.select("idx", F.flatten("found.vector").alias("vectors")), "idx").select("idx", "label", "vectors", "numerics")
+    slots = inputs.select(F.col("block").alias("needed_by"), F.posexplode("ids").alias("slot", "row"))
+    used = slots.select("needed_by", F.get(names, F.col("slot")).alias("tensor"), "row").distinct()
+    tables = checkpoint.where(F.col("tensor").isin(*set(tensors))).select("tensor", F.col("row").cast("bigint").alias("row"), F.col("values").alias("vector"))
+    return used.join(tables, ["tensor", "row"]).select("needed_by", "tensor", "row", "vector")
+
+
+def in_blocks(inputs: DataFrame) -> DataFrame:
+    """The examples, written once, with the number of their ``block``: larger tables get more blocks, not larger ones."""
+    inputs = staged(inputs, "network-inputs")
+    blocks = max(inputs.sparkSession.sparkContext.defaultParallelism, inputs.count() // BLOCK_EXAMPLES)
+    return inputs.withColumn("block", F.pmod(F.xxhash64("idx"), F.lit(blocks)))
 
 
 def hidden_values(df: DataFrame, checkpoint: DataFrame, net: Architecture, shapes: dict[str, tuple[int, int]], m: int, index: str, label: str,
@@ -162,25 +169,38 @@ def hidden_values(df: DataFrame, checkpoint: DataFrame, net: Architecture, shape
     slots = [settings.set_length if lookup.pooling else 1 for lookup in net.lookups]
     tables = sorted({lookup.tensor for lookup in net.lookups})
     joined = joined or size(tables) + size(hidden) > limit_bytes
-    if joined:
-        inputs = join_vectors(inputs, checkpoint, [lookup.tensor for lookup, n in zip(net.lookups, slots) for _ in range(n)], shapes)
     values = df.sparkSession.sparkContext.broadcast({n: tensor(checkpoint, n) for n in hidden + ([] if joined else tables)})
-    widths = [shapes[lookup.tensor][1] for lookup in net.lookups]
-    widest = max(sum(n * w for n, w in zip(slots, widths)), *(max(shapes[n]) for n in hidden or tables))
+    widest = max(sum(n * shapes[lookup.tensor][1] for n, lookup in zip(slots, net.lookups)), *(max(shapes[n]) for n in hidden or tables))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], vectors: Callable[[str, np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, widest):
-            given, x, at = numbers(batch.column(2), sum(n * w for n, w in zip(slots, widths)) if joined else sum(slots)), [], 0
-            for lookup, n, w in zip(net.lookups, slots, widths):
-                vectors = given[:, at:at + n * w].reshape(-1, n, w) if joined else values.value[lookup.tensor][given[:, at:at + n]]
-                x.append(POOLS[lookup.pooling or "sum"](vectors, axis=1))
-                at += n * w if joined else n
-            h = np.hstack([*x, numbers(batch.column(3), len(net.numerics))])
+            ids, x, at = numbers(batch.column("ids"), sum(slots)), [], 0
+            for lookup, n in zip(net.lookups, slots):
+                x.append(POOLS[lookup.pooling or "sum"](vectors(lookup.tensor, ids[:, at:at + n]), axis=1))
+                at += n
+            h = np.hstack([*x, numbers(batch.column("numerics"), len(net.numerics))])
             for layer in net.layers[:-1]:
                 h = np.maximum(h, 0) if layer.kind == "relu" else h @ values.value[layer.weight].T + values.value[layer.bias]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(h) + 1) * h.shape[1], pa.int32()), pa.array(h.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["idx", "label", "hidden"])
-    return inputs.mapInArrow(run, "idx bigint, label bigint, hidden array<double>")
+            yield pa.RecordBatch.from_arrays([batch.column("idx"), batch.column("label"), lists], ["idx", "label", "hidden"])
+
+    def run_block(examples: pa.Table, found: pa.Table) -> pa.Table:
+        own = {}
+        for name in tables:
+            part = found.filter(pc.equal(found["tensor"], name)).sort_by("row").combine_chunks()
+            own[name] = part["row"].to_numpy(), numbers(part["vector"].combine_chunks(), shapes[name][1])
+
+        def vectors(name: str, ids: np.ndarray) -> np.ndarray:
+            rows, table = own[name]
+            return table[np.searchsorted(rows, ids)].astype(float)
+        return pa.Table.from_batches(run(examples.to_batches(), vectors))
+
+    schema = "idx bigint, label bigint, hidden array<double>"
+    if not joined:
+        return inputs.mapInArrow(lambda batches: run(batches, lambda name, ids: values.value[name][ids]), schema)
+    inputs = in_blocks(inputs)
+    found = used_rows(inputs, checkpoint, [lookup.tensor for lookup, n in zip(net.lookups, slots) for _ in range(n)])
+    return inputs.groupBy("block").cogroup(found.groupBy("needed_by")).applyInArrow(run_block, schema)
 
 
 def range_scores(weight: np.ndarray, bias: np.ndarray, first: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shardline.operators import layers
 from shardline.operators.model import CheckpointError
@@ -82,3 +83,12 @@ def test_networks_that_do_not_fit_together(spark, checkpoint):
         network(spark, rows=[LAYERS[0], LAYERS[0]])
     with pytest.raises(ValueError):
         check(network(spark, pooling="median"))
+
+
+def test_a_shared_table_row_is_sent_once_to_a_block(spark, checkpoint, monkeypatch):
+    monkeypatch.setattr(layers, "BLOCK_EXAMPLES", 20)
+    inputs = layers.in_blocks(spark.range(1000).selectExpr("id AS idx", "array(id % 2, 3L, 3L) AS ids"))
+    found = layers.used_rows(inputs, checkpoint, ["colour", "bag", "bag"])
+    assert found.schema["vector"].dataType.simpleString() == "array<float>"  # as saved
+    sent = found.groupBy("needed_by").agg(F.count("*").alias("n"), F.count_distinct("tensor", "row").alias("different")).collect()
+    assert len(sent) == 50 and all(r.n == r.different <= 3 for r in sent)
