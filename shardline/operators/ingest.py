@@ -28,7 +28,11 @@ def clean_applications(apps: DataFrame) -> DataFrame:
 
 def split_applications(apps: DataFrame, merchants: DataFrame, borrowers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with reasons) of distinct application deliveries."""
-    checked = application_reasons(apps.distinct(), merchants, borrowers)
+    return split_checked(application_reasons(apps.distinct(), merchants, borrowers))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with reasons) of applications whose reasons are known."""
     clean = clean_applications(checked.where(~F.col("rejected"))).select(*CLEAN_APPLICATION_COLUMNS)
     bad = checked.where(F.col("rejected"))
     return clean, bad

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from shardline.operators import ingest, metrics, model, scoring
 from shardline.operators.features import captured_ids
+from shardline.operators.validation import application_reasons
 from shardline.schema import DEFAULT_ROLES, DEFAULT_SETTINGS, Roles, Settings
 from shardline.sources.examples import numerics_present, select_roles
 from shardline.sources.tables import APPLICATIONS_SCHEMA, BORROWERS_SCHEMA, LOAN_EVENTS_SCHEMA, STEP_LOG_SCHEMA
@@ -35,10 +36,12 @@ def start_ingest_applications(spark: SparkSession, source: str, merchants: DataF
     ukeys = borrowers.select("user_id").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # written twice, so that it isn't computed twice
-        clean, bad = ingest.split_applications(batch, mkeys, ukeys)
+        batch = batch.persist()  # read for its largest users first, so that the stream's state isn't gone through twice
+        checked = application_reasons(batch, mkeys, ukeys).persist()  # written in two parts, but looked up once
+        clean, bad = ingest.split_checked(checked)
         write_batch(clean, f"{out}/clean", batch_id)
         write_batch(bad, f"{out}/quarantine", batch_id)
+        checked.unpersist()
         batch.unpersist()
 
     run_available(stream, apply, checkpoint)

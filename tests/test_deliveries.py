@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shardline.sources.tables import BORROWERS_SCHEMA, LOAN_EVENTS_SCHEMA
+from shardline.sources.tables import APPLICATIONS_SCHEMA, BORROWERS_SCHEMA, LOAN_EVENTS_SCHEMA
 from shardline.streaming import jobs
 
 
@@ -42,3 +42,21 @@ def test_small_profile_files_share_a_batch(spark, tmp_path):
     jobs.start_profiles(spark, f"{tmp_path}/source", f"{tmp_path}/state", f"{tmp_path}/checkpoint")
     assert len(batches(tmp_path / "state")) == 1
     assert [(r.email, r.versions) for r in jobs.profile_table(spark, f"{tmp_path}/state").collect()] == [("v2@example.org", 3)]
+
+
+def test_streamed_applications_are_checked_once(spark, tmp_path, monkeypatch):
+    own = {"application_id": F.col("id"), "user_id": F.col("id") % 3, "merchant_id": F.lit(1), "status": F.lit("approved"),
+           "started_at": F.timestamp_seconds(F.col("id") + 1_700_000_000), "ingested_at": F.timestamp_seconds(F.lit(1_700_000_100)),
+           "amount_requested": F.when(F.col("id") > 1, 5)}  # made up for the test: two of six have no amount
+    apps = spark.range(6).select(*[own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in APPLICATIONS_SCHEMA])
+    apps.union(apps).write.parquet(f"{tmp_path}/source")
+    seen, check = spark.sparkContext.accumulator(0), jobs.application_reasons
+
+    def counted(*tables):
+        note = F.udf(lambda reasons: seen.add(1) or reasons, "array<string>").asNondeterministic()
+        return check(*tables).withColumn("reasons", note("reasons"))
+    monkeypatch.setattr(jobs, "application_reasons", counted)
+    jobs.start_ingest_applications(spark, f"{tmp_path}/source", apps.select("merchant_id"), apps.select("user_id"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert seen.value == 6
+    assert sorted(r.application_id for r in jobs.ingested_applications(spark, f"{tmp_path}/out").collect()) == [2, 3, 4, 5]
+    assert sorted(r.application_id for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()) == [0, 1]
